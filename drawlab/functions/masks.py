@@ -10,10 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def shift_left(value: Column, bits: Column) -> Column:
+    """value << bits, with the shift amount itself a column."""
+    return F.call_function("shiftleft", value, bits)
+
+
+def shift_right(value: Column, bits: Column) -> Column:
+    """value >> bits, with the shift amount itself a column."""
+    return F.call_function("shiftright", value, bits)
+
+
+def full_mask(pool: int | Column) -> Column:
+    """The mask with every number of 1..pool set."""
+    pool = pool if isinstance(pool, Column) else F.lit(pool)
+    return shift_left(F.lit(1).cast("long"), pool) - 1
+
+
 def bit_of(x: Column, pool: int | Column) -> Column:
     """The mask bit of one number, 0 for null or values outside 1..pool."""
     pool = pool if isinstance(pool, Column) else F.lit(pool)
-    return F.when(x.between(F.lit(1), pool), F.shiftleft(F.lit(1).cast("long"), x - 1)).otherwise(
+    return F.when(x.between(F.lit(1), pool), shift_left(F.lit(1).cast("long"), x - 1)).otherwise(
         F.lit(0).cast("long")
     )
 
@@ -37,5 +53,5 @@ def mask_numbers(mask: Column, pool: int | Column) -> Column:
     pool = pool if isinstance(pool, Column) else F.lit(pool)
     return F.filter(
         F.sequence(F.lit(1), pool),
-        lambda x: F.shiftright(mask, x - 1).bitwiseAND(F.lit(1).cast("long")) == 1,
+        lambda x: shift_right(mask, x - 1).bitwiseAND(F.lit(1).cast("long")) == 1,
     )

@@ -71,22 +71,29 @@ def _expansion(draws: DataFrame, sizes: dict[str, tuple[int, ...]], specs) -> in
 
 
 def subset_masks(draws: DataFrame, sizes: dict[str, tuple[int, ...]], specs=GAMES) -> DataFrame:
-    """One row per draw and wanted subset of its set: game, contest, k, mask."""
+    """One row per draw and wanted subset of its set: game, contest, k, mask.
+
+    Each draw first gets one bit column per set position (``b0``..); after
+    the join a subset's mask is the sum of ``bit(pm, j) * b_j`` -- plain
+    long arithmetic that stays inside whole-stage code generation.
+    """
     spark = draws.sparkSession
+    n_max = max(s.n for s in specs)
     sets = pool_sets(draws, specs)
+    bits = [
+        bit_of(F.try_element_at(F.col("numbers"), F.lit(j + 1)), 63).alias(f"b{j}") for j in range(n_max)
+    ]
+    sets = sets.select("game", "contest", "m", *bits)
     parts = max(spark.sparkContext.defaultParallelism, -(-_expansion(draws, sizes, specs) // ROWS_PER_TASK))
     sets = sets.repartition(parts)
-    n_max = max(s.n for s in specs)
     subsets = position_subsets(spark, sizes, specs)
     # Broadcast: bounded by 2^(n+1) rows per game, independent of the data.
     joined = sets.join(F.broadcast(subsets), ["game", "m"])
+    one = F.lit(1).cast("long")
     mask = None
     for j in range(n_max):
-        picked = F.shiftright(F.col("pm"), j).bitwiseAND(F.lit(1).cast("long")) == 1
-        bit = F.when(picked, bit_of(F.try_element_at(F.col("numbers"), F.lit(j + 1)), 63)).otherwise(
-            F.lit(0).cast("long")
-        )
-        mask = bit if mask is None else mask.bitwiseOR(bit)
+        term = F.shiftright(F.col("pm"), j).bitwiseAND(one) * F.col(f"b{j}")
+        mask = term if mask is None else mask + term
     return joined.select("game", "contest", "k", mask.alias("mask"))
 
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawlab.functions.masks import bit_of, mask_numbers
+from drawlab.functions.masks import bit_of, full_mask, mask_numbers
 from drawlab.spec import GAMES, per_game
 
 BLOCK_SIZE = 4096
@@ -165,7 +165,7 @@ def coverage_cycles(draws: DataFrame, block_size: int = BLOCK_SIZE, specs=GAMES)
     """One row per cycle: start and end contest, draws, whether it closed,
     and the pool numbers it still misses (empty when closed)."""
     pool = per_game(F.col("game"), "pool", specs)
-    full = F.shiftleft(F.lit(1).cast("long"), pool) - 1
+    full = full_mask(pool)
     per_cycle = cycle_labels(draws, block_size, specs).groupBy("game", "cycle").agg(
         F.min("contest").alias("start_contest"),
         F.max("contest").alias("end_contest"),

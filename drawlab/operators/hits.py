@@ -58,29 +58,37 @@ def _draw_slices(draws: DataFrame, specs) -> list[dict[str, np.ndarray]]:
     return slices
 
 
-def _histograms(tmasks: np.ndarray, dmasks: np.ndarray, n: int) -> np.ndarray:
-    """(tickets, n + 1) counts of draws per hit count."""
-    out = np.zeros((len(tmasks), n + 1), dtype=np.int64)
-    if len(dmasks) == 0:
+def _histogram_kernel(step: int = _TICKETS_PER_STEP):
+    """A function (ticket masks, draw masks, n) -> (tickets, n + 1) counts of
+    draws per hit count.  Built as a closure over numpy only, so executors
+    receive it by value."""
+
+    def histograms(tmasks: np.ndarray, dmasks: np.ndarray, n: int) -> np.ndarray:
+        out = np.zeros((len(tmasks), n + 1), dtype=np.int64)
+        if len(dmasks) == 0:
+            return out
+        for start in range(0, len(tmasks), step):
+            t = tmasks[start:start + step]
+            hit = np.bitwise_count(t[:, None] & dmasks[None, :]).astype(np.int64)
+            rows = np.arange(len(t), dtype=np.int64)[:, None] * (n + 1)
+            out[start:start + len(t)] = np.bincount((hit + rows).ravel(), minlength=len(t) * (n + 1)).reshape(
+                len(t), n + 1
+            )
         return out
-    for start in range(0, len(tmasks), _TICKETS_PER_STEP):
-        t = tmasks[start:start + _TICKETS_PER_STEP]
-        hits = np.bitwise_count(t[:, None] & dmasks[None, :]).astype(np.int64)
-        rows = np.arange(len(t), dtype=np.int64)[:, None] * (n + 1)
-        out[start:start + len(t)] = np.bincount((hits + rows).ravel(), minlength=len(t) * (n + 1)).reshape(
-            len(t), n + 1
-        )
-    return out
+
+    return histograms
 
 
 def _per_ticket(bc, sizes: dict[str, tuple[int, int]]):
+    histograms = _histogram_kernel()
+
     def run(batches):
         draws = bc.value
         for pdf in batches:
             frames = []
             for game, idx in pdf.groupby("game").indices.items():
                 n, lowest = sizes[game]
-                hist = _histograms(pdf["tmask"].to_numpy(np.int64)[idx], draws.get(game, np.zeros(0, np.int64)), n)
+                hist = histograms(pdf["tmask"].to_numpy(np.int64)[idx], draws.get(game, np.zeros(0, np.int64)), n)
                 bet = np.repeat(pdf["bet_id"].to_numpy()[idx], n + 1 - lowest)
                 hits = np.tile(np.arange(lowest, n + 1, dtype=np.int32), len(idx))
                 cnt = hist[:, lowest:].ravel()
@@ -93,13 +101,15 @@ def _per_ticket(bc, sizes: dict[str, tuple[int, int]]):
 
 
 def _per_game(bc, sizes: dict[str, tuple[int, int]]):
+    histograms = _histogram_kernel()
+
     def run(batches):
         draws = bc.value
         totals: dict[str, np.ndarray] = {}
         for pdf in batches:
             for game, idx in pdf.groupby("game").indices.items():
                 n, _ = sizes[game]
-                hist = _histograms(pdf["tmask"].to_numpy(np.int64)[idx], draws.get(game, np.zeros(0, np.int64)), n)
+                hist = histograms(pdf["tmask"].to_numpy(np.int64)[idx], draws.get(game, np.zeros(0, np.int64)), n)
                 totals[game] = totals.get(game, 0) + hist.sum(axis=0)
         for game, hist in totals.items():
             yield pd.DataFrame({"game": game, "hits": np.arange(len(hist), dtype=np.int32), "n_pairs": hist})
