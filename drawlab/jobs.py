@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from drawlab.operators import combinations, compare, cycles, files, frequency, generate, history, hits, staging, tickets
 from drawlab.operators.tickets import latest_per_game
 from drawlab.plans import imports
+from drawlab.sources import delimited, jsonout
 from drawlab.sources.tables import load_table, read_all_draws, read_staging
 from drawlab.sources.tables import read_draws as read_one_store
 from drawlab.spec import GAMES
+from drawlab.streaming import jobs as streaming_jobs
 
 
 def _bets(spark: SparkSession, tables: str) -> DataFrame:
@@ -261,3 +263,58 @@ def generation_report(spark: SparkSession, tables: str) -> DataFrame:
     requests = load_table(spark, tables, "bet_requests")
     made = generate.generate_tickets(requests, read_all_draws(spark, tables), seed=0)
     return generate.generation_report(requests, made)
+
+
+# --- exports -----------------------------------------------------------------
+
+
+def write_delimited(spark: SparkSession, tables: str) -> DataFrame:
+    """Export every staged file as delimited text, then read the files back."""
+    wsp = imports.Workspace(spark, tables, job="delimited")
+    frames = []
+    for spec, df in _staging(spark, tables):
+        out = f"{wsp.root}/export/{spec.key}"
+        delimited.write_delimited(df, spec, out)
+        frames.append(staging.common_text(delimited.read_delimited(spark, out, spec, skip_rows=1)))
+    return _stack(frames)
+
+
+def read_delimited(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the delimited export of the staged files (skipping the header)."""
+    return write_delimited(spark, tables)
+
+
+COMPARE_SCHEMA = (
+    "bet_id bigint, mediaFrequencia string, "
+    "numeros array<struct<numero:int,coluna:string,frequencia:bigint,status:string>>, "
+    "sugestoes array<struct<coluna:string,numeroOriginal:int,numeroSugerido:int,frequencia:bigint,status:string>>"
+)
+
+
+def export_comparisons_json(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the ticket comparisons as JSON lines split by game and read the
+    documents back."""
+    wsp = imports.Workspace(spark, tables, job="compare-json")
+    out = f"{wsp.root}/comparisons"
+    jsonout.write_json(compare_tickets(spark, tables), out, split_by="game")
+    back = jsonout.read_json(spark, out, COMPARE_SCHEMA)
+    return back.select("bet_id", "game", "mediaFrequencia", "numeros", "sugestoes")
+
+
+# --- streams -----------------------------------------------------------------
+
+
+def stream_ticket_checks(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_jobs.stream_ticket_checks(spark, tables)
+
+
+def stream_compare_bets(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_jobs.stream_compare_bets(spark, tables)
+
+
+def stream_pending_files(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_jobs.stream_pending_files(spark, tables)
+
+
+def stream_import_staged_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return streaming_jobs.stream_import_staged_rows(spark, tables)

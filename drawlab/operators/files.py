@@ -11,25 +11,33 @@ INBOX = "/srv/lottery/inbox/"
 FILE_COLUMNS = ["game", "file_id", "file_name", "path", "modified_at"]
 
 
-def newest_files(listing: DataFrame, folder: str = INBOX, specs=GAMES) -> DataFrame:
-    """Per game, the most recently modified workbook directly in ``folder``
-    whose name starts with the game's prefix and ends with '.xlsx' (both
-    case-sensitive); ties go to the lowest file name.  The listing's own
-    game column is not trusted.
-
-    The per-game window is planned as a group limit of 1 before the shuffle.
-    """
-    frames = []
+def qualifying_files(listing: DataFrame, folder: str = INBOX, specs=GAMES) -> DataFrame:
+    """Listing rows that are a game's workbook directly in ``folder``: the
+    name starts with the game's prefix and ends with '.xlsx' (both
+    case-sensitive).  The listing's own game column is not trusted."""
     direct = F.col("path") == F.concat(F.lit(folder), F.col("file_name"))
+    frames = []
     for spec in specs:
         frames.append(
             listing.where(
                 direct & F.col("file_name").startswith(spec.workbook_prefix) & F.col("file_name").endswith(".xlsx")
             ).select(F.lit(spec.key).alias("game"), "file_id", "file_name", "path", "modified_at")
         )
-    candidates = frames[0]
+    out = frames[0]
     for f in frames[1:]:
-        candidates = candidates.unionByName(f)
+        out = out.unionByName(f)
+    return out
+
+
+def newest_files(listing: DataFrame, folder: str = INBOX, specs=GAMES) -> DataFrame:
+    """Per game, the most recently modified workbook directly in ``folder``
+    whose name starts with the game's prefix and ends with '.xlsx' (both
+    case-sensitive); ties go to the lowest file name.  The listing's own
+    game column is not trusted.
+
+    The per-game window is planned as a group limit of 1 before the shuffle.
+    """
+    candidates = qualifying_files(listing, folder, specs)
     w = Window.partitionBy("game").orderBy(F.col("modified_at").desc(), F.col("file_name").asc())
     return candidates.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 

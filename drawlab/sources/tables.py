@@ -57,6 +57,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cores (for example one unsplittable row group), so the narrow work after
     it runs in parallel.  Scans that are already split are left alone: no
     extra shuffle at scale."""
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
