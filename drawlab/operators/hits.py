@@ -34,7 +34,7 @@ def ticket_masks(bets: DataFrame, specs=GAMES) -> DataFrame:
     for i in range(1, n_max + 1):
         b = bit_of(F.try_element_at(F.col("numeros"), F.lit(i)), pool)
         mask = b if mask is None else mask.bitwiseOR(b)
-    return valid_tickets(spread(bets)).select("bet_id", "game", mask.alias("tmask"))
+    return valid_tickets(spread(bets), specs=specs).select("bet_id", "game", mask.alias("tmask"))
 
 
 def _draw_slices(draws: DataFrame, specs) -> list[dict[str, np.ndarray]]:

@@ -41,9 +41,9 @@ def validate_tickets(bets: DataFrame, strict: bool = False) -> DataFrame:
     return bets.select("bet_id", "game", error.isNull().alias("is_valid"), error.alias("error"))
 
 
-def valid_tickets(bets: DataFrame, strict: bool = False) -> DataFrame:
+def valid_tickets(bets: DataFrame, strict: bool = False, specs=GAMES) -> DataFrame:
     """The bets that pass validation (all columns kept)."""
-    return bets.where(ticket_error(F.col("numeros"), F.col("game"), strict).isNull())
+    return bets.where(ticket_error(F.col("numeros"), F.col("game"), strict, specs).isNull())
 
 
 def format_tickets(bets: DataFrame) -> DataFrame:
