@@ -98,12 +98,31 @@ def subset_masks(draws: DataFrame, sizes: dict[str, tuple[int, ...]], specs=GAME
 
 
 def subset_counts(draws: DataFrame, sizes: dict[str, tuple[int, ...]], specs=GAMES) -> DataFrame:
-    """Per (game, k, mask): frequency, first_contest, last_contest."""
-    return subset_masks(draws, sizes, specs).groupBy("game", "k", "mask").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.min("contest").alias("first_contest"),
-        F.max("contest").alias("last_contest"),
-    )
+    """Per (game, k, mask): frequency, first_contest, last_contest.
+
+    Aggregated game by game on (k, mask) -- two longs -- so the hash
+    aggregate over the expansion never hashes the game name; the game is
+    added back to the (much smaller) result.
+    """
+    frames = []
+    for spec in specs:
+        if not sizes.get(spec.key):
+            continue
+        one_game = draws.where(F.col("game") == spec.key)
+        counts = (
+            subset_masks(one_game, {spec.key: sizes[spec.key]}, [spec])
+            .groupBy("k", "mask")
+            .agg(
+                F.count(F.lit(1)).alias("frequency"),
+                F.min("contest").alias("first_contest"),
+                F.max("contest").alias("last_contest"),
+            )
+        )
+        frames.append(counts.select(F.lit(spec.key).alias("game"), "*"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def with_numbers(counts: DataFrame, specs=GAMES) -> DataFrame:
