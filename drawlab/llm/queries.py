@@ -3,11 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from drawlab.llm.licenses import scan_licenses
+from drawlab.llm.mixing import mix_sources, word_count
 from drawlab.llm.near_text import near_duplicates
+from drawlab.llm.packing import pack_documents
+from drawlab.llm.toxicity import held_out, toxicity_score, train_toxicity
 from drawlab.sources.tables import load_table
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their distinct 4-word shingles."""
     return near_duplicates(load_table(spark, tables_dir, "documents"), shingle_words=4, threshold=0.8)
+
+
+def cyclic_weights(sources: list[str | None]) -> list[float]:
+    """1, 2, 3 and so on again, in the order of the sources."""
+    return [1.0 + i % 3 for i in range(len(sources))]
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    mixed = mix_sources(load_table(spark, tables_dir, "documents"), F.array("source"), cyclic_weights)
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.uses")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of 512 to 8192 words that hold every document."""
+    return pack_documents(load_table(spark, tables_dir, "documents"), word_count(F.col("text")))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is kept from training."""
+    docs, labels = load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels")
+    model = train_toxicity(docs, labels.where(~held_out()))
+    scored = toxicity_score(docs.select("doc_id", "text"), model, score_column="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License mentions of every document."""
+    found = scan_licenses(load_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
+    joined = lambda c: F.array_join(c, ",").alias(c)
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", joined("base_labels"), joined("labels"), "score")
