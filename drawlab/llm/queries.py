@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drawlab.llm.extraction import extract_text
 from drawlab.llm.licenses import scan_licenses
 from drawlab.llm.mixing import mix_sources, word_count
 from drawlab.llm.near_text import near_duplicates
+from drawlab.llm.near_vectors import near_vectors
+from drawlab.llm.nearest import top_inner_products
 from drawlab.llm.packing import pack_documents
 from drawlab.llm.toxicity import held_out, toxicity_score, train_toxicity
 from drawlab.sources.tables import load_table
@@ -47,3 +50,19 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = scan_licenses(load_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses.*")
     joined = lambda c: F.array_join(c, ",").alias(c)
     return found.select("doc_id", "n_words", "n_base", "first_word", "last_word", joined("base_labels"), joined("labels"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.9 or more."""
+    return near_vectors(load_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth embedding."""
+    return top_inner_products(load_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_text(load_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
