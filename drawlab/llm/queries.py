@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlab.llm.extraction import extract_text
+from drawlab.llm.language import score_documents
 from drawlab.llm.licenses import scan_licenses
 from drawlab.llm.mixing import mix_sources, word_count
 from drawlab.llm.near_text import near_duplicates
@@ -66,3 +67,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_text(load_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every document's words follow from the rest of the corpus."""
+    return score_documents(load_table(spark, tables_dir, "documents"))
