@@ -129,23 +129,40 @@ class ToxicityModel:
 STEM = 5  # symbols of the word parts whose labels choose the first suspects
 
 
-def _stem_suspicion(symbols: np.ndarray, word: np.ndarray, text: np.ndarray, toxic: np.ndarray, words: int) -> np.ndarray:
-    """For every word of a slice, how much likelier its most telling part is in
-    toxic texts: the log of the ratio of the shares of texts that hold it."""
-    wide = symbols.astype(np.int64)
-    size = max(0, len(wide) - STEM + 1)
-    code = np.zeros(size, np.int64)
+def _stems(symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code and the word of every part of STEM symbols that lies in one word."""
+    size = max(0, len(symbols) - STEM + 1)
+    code = np.zeros(size, np.int32)
     for i in range(STEM if size else 0):
-        code = code * LETTERS + wide[i : i + size]
+        code = code * LETTERS + symbols[i : i + size]
     inside = np.flatnonzero(word[:size] == word[STEM - 1 :])
-    code, own = code[inside], word[inside]
-    held = np.unique(text[own] << 30 | code)
-    codes, first = np.unique(held & (1 << 30) - 1, return_inverse=True)
-    bad = toxic[held >> 30]
-    shares = [(np.bincount(first, bad == label, len(codes)) + 0.2) / (toxic == label).sum() for label in (True, False)]
-    telling = np.log(shares[0] / shares[1])
+    return code[inside], word[inside]
+
+
+def _stem_suspicion(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], toxic: np.ndarray, words: int) -> np.ndarray:
+    """For every distinct word, how much likelier its most telling part is in
+    toxic texts: the log of the ratio of the shares of texts that hold it.
+
+    ``parts`` has the slices' symbols, the distinct word at each place, and its text.
+    """
+    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
+    for symbols, _, text in parts:
+        code, own = _stems(symbols, np.cumsum(symbols == 1) - 1)
+        once = np.unique(text[own] << 30 | code)
+        bad = toxic[once >> 30]
+        for label in held:
+            held[label].append((once[bad == label] & (1 << 30) - 1).astype(np.int32))
+    counts = {label: np.unique(np.concatenate(x), return_counts=True) for label, x in held.items()}
+
+    def share(code: np.ndarray, label: bool) -> np.ndarray:
+        codes, often = counts[label]
+        at = np.minimum(np.searchsorted(codes, code), max(0, len(codes) - 1))
+        return (np.where(codes[at] == code, often[at], 0) + 0.2 if len(codes) else 0.2) / (toxic == label).sum()
+
     out = np.full(words, -10.0)
-    np.maximum.at(out, own, telling[np.searchsorted(codes, code)])
+    for symbols, found, _ in parts:
+        code, own = _stems(symbols, np.cumsum(symbols == 1) - 1)
+        np.maximum.at(out, found[own], np.log(share(code, True) / share(code, False)))
     return out
 
 
@@ -191,16 +208,13 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, negatives: in
         found = [keys.setdefault(raw[a:b], len(keys)) for a, b in zip(starts, starts[1:])]
         held += [np.unique(found[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
         text = np.repeat(np.arange(row, last), np.diff(first))
-        parts.append((symbols, np.array(found), text))
+        parts.append((symbols, np.array(found, np.int32), text))
     words = list(keys)
     in_toxic = np.zeros(len(words))
     in_clean = np.zeros(len(words))
     for own, bad in zip(held, toxic):
         (in_toxic if bad else in_clean)[own] += 1
-    symbols = np.concatenate([x for x, _, _ in parts])
-    by_place = _stem_suspicion(symbols, np.cumsum(symbols == 1) - 1, np.concatenate([x for _, _, x in parts]), toxic, sum(len(x) for _, x, _ in parts))
-    suspicion = np.full(len(words), -10.0)
-    np.maximum.at(suspicion, np.concatenate([x for _, x, _ in parts]), by_place)
+    suspicion = _stem_suspicion(parts, toxic, len(words))
     suspicion += np.log((in_toxic + 1) / (in_clean + 1)) - 10 * (in_clean > 0)
 
     # Dense features of the words that training looks at.
