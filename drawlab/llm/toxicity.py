@@ -257,7 +257,7 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, negatives: in
         rows = np.concatenate([ranked, negative])
         y = np.concatenate([np.ones(len(ranked)), -np.ones(len(negative))])
         weight = np.concatenate([often / often.sum(), np.full(len(negative), 1 / len(negative))]) * len(rows)
-        x = np.concatenate([_kernel(features(part), marks) for part in np.array_split(rows, len(rows) // 500 + 1)]) @ whiten
+        x = np.concatenate([_kernel(features(part), marks) for part in np.array_split(rows, len(rows) // 200 + 1)]) @ whiten
         w, bias = _fit_linear(x, y, weight, penalty=1.0)
         weights = np.zeros(LETTERS**3, np.float32)
         weights[codes] = (whiten @ w) @ marks
@@ -299,11 +299,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2_500, m
     """Fit on a bounded sample of ``labels(doc_id, toxic)`` and their texts.
 
     ``per_label`` bounds the sampled texts of each label and ``most_chars``
-    their length; both bound what the driver holds.  Labels other than 0 and 1
-    and texts without a label are not used.
+    their length; both bound the one task that fits.  Labels other than 0 and 1
+    and texts without a label are not used.  Without any, every text scores 0.5.
     """
-    rows = labelled_sample(docs, labels, per_label, most_chars).select("text", "toxic").toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    sample = labelled_sample(docs, labels, per_label, most_chars).select("text", "toxic")
+
+    def fit_sample(rows: pd.DataFrame) -> pd.DataFrame:
+        model = fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+        return pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias], "slope": [model.slope]})
+
+    fitted = sample.groupBy().applyInPandas(fit_sample, "weights binary, bias double, slope double").first()
+    if fitted is None:
+        return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, 1.0)
+    return ToxicityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias, fitted.slope)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_column: str = "text", score_column: str = "toxicity") -> DataFrame:
