@@ -68,14 +68,15 @@ class Page(NamedTuple):
     elements: list[Element]
 
     def hashes(self) -> list[int]:
-        """A hash of every element's subtree: its kind and all text below it;
-        0 where there is none."""
+        """A hash of every block element's subtree: its kind and all text below it;
+        0 for those without text and for elements within a line."""
         total, power = [0], [1]
         for piece in self.pieces:
             total.append((total[-1] * _STEP + _text_hash(piece)) % _MODULUS)
             power.append(power[-1] * _STEP % _MODULUS)
         return [
-            (total[e.end] - total[e.begin] * power[e.end - e.begin] + _text_hash(e.tag)) % _MODULUS if e.end > e.begin else 0 for e in self.elements
+            (total[e.end] - total[e.begin] * power[e.end - e.begin] + _text_hash(e.tag)) % _MODULUS if e.end > e.begin and e.tag in BLOCKS else 0
+            for e in self.elements
         ]
 
 
@@ -159,7 +160,7 @@ def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     for number, e in enumerate(page.elements):
         if e.begin == e.end:
             continue
-        junk = e.tag in JUNK or hashes is not None and hashes[number] in template
+        junk = e.tag in JUNK or hashes is not None and hashes[number] != 0 and hashes[number] in template
         if not junk and e.attributes and e.tag not in ("html", "body"):
             names = _names(e.attributes)
             junk = bool(names & COMMENT_NAMES) if e.tag in MAIN else bool(names & JUNK_NAMES)
