@@ -4,7 +4,7 @@ All writes go to a workspace folder (see :mod:`drawlab.sources.workspace`):
 
 * ``store/<game>``       versioned snapshots of the draw store
 * ``ledger``             versioned snapshots of the import ledger
-* ``quarantine/<game>``  rejected staged rows with their reason (appended)
+* ``quarantine/<game>``  rejected staged rows with their reason (one folder for each source)
 * ``audit``              one row per game or file and run (appended)
 * ``combinations``       subset counts, split by game and k (versioned)
 * ``cycles``             coverage cycles, split by game (versioned)
@@ -19,6 +19,7 @@ cannot count a draw twice.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,9 +74,20 @@ class Workspace:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}")
 
-    def quarantine(self, parsed_with_text: DataFrame, spec: GameSpec) -> None:
-        rows = staging.quarantine_rows(parsed_with_text, spec).withColumn("quarantined_at", F.current_timestamp())
-        self.append(f"quarantine/{spec.key}", rows)
+    def quarantine(self, parsed_with_text: DataFrame, spec: GameSpec, source: str) -> None:
+        """Keep the rejected rows of a source, once however often it is read."""
+        table = ws.VersionedTable(self.spark, f"{self.root}/quarantine/{spec.key}/source={source}")
+        if not table.versions():
+            table.publish(staging.quarantine_rows(parsed_with_text, spec).withColumn("quarantined_at", F.current_timestamp()))
+
+    def statistics_table(self, spec: GameSpec) -> ws.VersionedTable:
+        """Names the store snapshot that a game's derived tables come from."""
+        return ws.VersionedTable(self.spark, f"{self.root}/statistics/{spec.key}")
+
+    def statistics_lag(self, spec: GameSpec) -> bool:
+        """Whether a store snapshot exists that the derived tables do not reflect."""
+        snapshot, of = self.store_table(spec).latest_path(), self.statistics_table(spec).read()
+        return snapshot is not None and (of is None or of.first().snapshot != snapshot)
 
 
 def parsed_all(wsp: Workspace, specs=GAMES, quarantine: bool = False) -> DataFrame:
@@ -90,7 +102,7 @@ def parsed_all(wsp: Workspace, specs=GAMES, quarantine: bool = False) -> DataFra
         staging.parse_staged_draws(wsp.staging(spec), spec, keep_text=True).write.parquet(path)
         typed = wsp.spark.read.parquet(path)
         if quarantine:
-            wsp.quarantine(typed, spec)
+            wsp.quarantine(typed, spec, f"all-{run}")
         df = typed.select(*staging.PARSED_COLUMNS)
         out = df if out is None else out.unionByName(df)
     return out
@@ -218,7 +230,8 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
             rows = wsp.staging(spec).where(F.col("source_file") == cand.path)
             staged_rows = rows.count()
             typed = staging.parse_staged_draws(rows, spec, keep_text=True)
-            wsp.quarantine(typed, spec)
+            wsp.quarantine(typed, spec, hashlib.sha1(cand.path.encode()).hexdigest())
+            lag = wsp.statistics_lag(spec)
             merged = history.merge_file(
                 store_before,
                 typed.select(*staging.PARSED_COLUMNS),
@@ -226,14 +239,16 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
             )
             snapshot = publish_stores(wsp, merged, store_before, [spec])
             new_store = snapshot.select(*STORE_COLUMNS)
-            if snapshot.where(F.col("status") != "unchanged").limit(1).count() > 0:
+            if lag or snapshot.where(F.col("status") != "unchanged").limit(1).count() > 0:
                 refresh_combination_table_for(wsp, new_store, spec)
                 refresh_cycle_table_for(wsp, new_store, spec)
+            current = spark.createDataFrame([(wsp.store_table(spec).latest_path(),)], "snapshot string")
+            wsp.statistics_table(spec).publish(current)
             imported.append((spec.key, cand.file_name, cand.modified_at))
             results.append((spec.key, cand.file_name, "SUCCESS", staged_rows, new_store.count()))
         except Exception as exc:  # one game's failure must not stop the others
-            results.append((spec.key, cand.file_name, "ERROR", 0, store_before.count()))
-            wsp.append("errors", spark.createDataFrame([(spec.key, str(exc)[:2000])], "game string, message string"))
+            results.append((spec.key, cand.file_name, "ERROR", 0, wsp.store(spec).count()))
+            wsp.append("errors", spark.createDataFrame([(spec.key, str(exc))], "game string, message string"))
     if imported:
         done = spark.createDataFrame(imported, "game string, file_name string, modified_at timestamp_ntz")
         wsp.ledger_table.publish(files.record_imports(wsp.ledger(), done))

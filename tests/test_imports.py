@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from drawlab.plans import imports
 from drawlab.sources import delimited
 from drawlab.sources.tables import read_staging
-from drawlab.spec import SIX
+from drawlab.spec import FIFTEEN, SIX
 
 
 def test_refresh_twice_skips_and_changes_nothing(spark, small_tables):
@@ -61,3 +61,23 @@ def test_delimited_round_trip(spark, small_tables):
             for f in SIX.staging_fields:
                 want = getattr(r, f)
                 assert getattr(b, f) == (None if want == "" else want)
+
+
+def test_refresh_after_a_stop_rebuilds_statistics_and_repeats_nothing(spark, small_tables, monkeypatch):
+    wsp, counted = imports.Workspace(spark, small_tables, job="test-stop"), []
+
+    def stop(*_):
+        raise RuntimeError("stopped " * 500)
+
+    monkeypatch.setattr(imports, "refresh_combination_table_for", stop)
+    failed = {r.game: r for r in imports.refresh_draw_history(wsp, [FIFTEEN]).collect()}["fifteen"]
+    rejected = spark.read.parquet(f"{wsp.root}/quarantine/fifteen").count()
+    assert failed.status == "ERROR" and failed.draw_rows == wsp.store(FIFTEEN).count()
+    assert spark.read.parquet(f"{wsp.root}/errors").first().message == "stopped " * 500
+
+    monkeypatch.setattr(imports, "refresh_combination_table_for", lambda wsp, store, spec: counted.append(store.count()))
+    again = imports.refresh_draw_history(wsp, [FIFTEEN]).first()
+    assert again.status == "SUCCESS" and counted == [again.draw_rows]
+    assert spark.read.parquet(f"{wsp.root}/quarantine/fifteen").count() == rejected > 0
+    assert not wsp.statistics_lag(FIFTEEN)
+    assert imports.refresh_draw_history(wsp, [FIFTEEN]).first().status == "SKIP"
