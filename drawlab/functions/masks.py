@@ -34,20 +34,6 @@ def bit_of(x: Column, pool: int | Column) -> Column:
     )
 
 
-def mask_of_columns(cols: list[Column], pool: int | Column) -> Column:
-    """OR of the bits of several scalar columns (no higher-order function)."""
-    out = None
-    for c in cols:
-        b = bit_of(c, pool)
-        out = b if out is None else out.bitwiseOR(b)
-    return out
-
-
-def mask_of_array(arr: Column, size: int, pool: int | Column) -> Column:
-    """Mask of the first ``size`` items of an array; missing items add nothing."""
-    return mask_of_columns([F.try_element_at(arr, F.lit(i)) for i in range(1, size + 1)], pool)
-
-
 def mask_numbers(mask: Column, pool: int | Column) -> Column:
     """Ascending array of the numbers set in a mask."""
     pool = pool if isinstance(pool, Column) else F.lit(pool)

@@ -4,6 +4,8 @@ Each function takes a SparkSession and the folder holding the Parquet tables
 (``six_draws``, ``fifteen_draws``, ``six_staging``, ``fifteen_staging``,
 ``draw_files``, ``import_ledger``, ``bet_requests``, ``bets``) and returns a
 DataFrame.  They wire the operators of :mod:`drawlab.operators` to the tables.
+Jobs that write take an optional ``root``, a shared folder that keeps their
+tables and progress between runs; without it each call starts afresh.
 """
 
 from __future__ import annotations
@@ -110,18 +112,17 @@ def ensure_text_columns(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def parse_staged_draws(spark: SparkSession, tables: str) -> DataFrame:
+def parse_staged_draws(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Typed staged rows of both games; rejected rows are also written to the
     quarantine table of a new workspace."""
-    return imports.parsed_all(imports.Workspace(spark, tables, job="parse"), quarantine=True)
+    parsed = imports.parsed_all(imports.Workspace(spark, tables, root, "parse"), quarantine=True)
+    return parsed.select(*staging.PARSED_COLUMNS)
 
 
-def staged_file_audit(spark: SparkSession, tables: str) -> DataFrame:
+def staged_file_audit(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Per-file audit of both games, also appended to the audit table."""
-    wsp = imports.Workspace(spark, tables, job="staged-audit")
-    audit = _stack([staging.staged_file_audit(df, spec) for spec, df in _staging(spark, tables)])
-    wsp.append("audit", audit.withColumn("run_at", F.current_timestamp()))
-    return spark.read.parquet(f"{wsp.root}/audit").drop("run_at")
+    wsp = imports.Workspace(spark, tables, root, "staged-audit")
+    return wsp.audit(_stack([staging.staged_file_audit(df, spec) for spec, df in _staging(spark, tables)]))
 
 
 def conflicting_contests(spark: SparkSession, tables: str) -> DataFrame:
@@ -157,35 +158,30 @@ def pending_files(spark: SparkSession, tables: str) -> DataFrame:
     return files.pending_files(newest_files(spark, tables), load_table(spark, tables, "import_ledger"))
 
 
-def record_imports(spark: SparkSession, tables: str) -> DataFrame:
-    return imports.record_imports(imports.Workspace(spark, tables, job="record-imports"))
+def record_imports(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return imports.record_imports(imports.Workspace(spark, tables, root, "record-imports"))
 
 
-def stage_pending_file(spark: SparkSession, tables: str) -> DataFrame:
-    return imports.stage_pending_file(imports.Workspace(spark, tables, job="stage-pending"))
+def stage_pending_file(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return imports.stage_pending_file(imports.Workspace(spark, tables, root, "stage-pending"))
 
 
-def merge_draws(spark: SparkSession, tables: str) -> DataFrame:
-    return imports.merge_pending(imports.Workspace(spark, tables, job="merge"))
+def merge_draws(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return imports.merge_pending(imports.Workspace(spark, tables, root, "merge"))
 
 
-def import_all_files(spark: SparkSession, tables: str) -> DataFrame:
-    return imports.import_all_files(imports.Workspace(spark, tables, job="import-all"))
+def import_all_files(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return imports.import_all_files(imports.Workspace(spark, tables, root, "import-all"))
 
 
-def refresh_draw_history(spark: SparkSession, tables: str) -> DataFrame:
-    return imports.refresh_draw_history(imports.Workspace(spark, tables, job="refresh"))
+def refresh_draw_history(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return imports.refresh_draw_history(imports.Workspace(spark, tables, root, "refresh"))
 
 
-def replay_imports(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-file replay report, also appended to the audit table."""
-    wsp = imports.Workspace(spark, tables, job="replay")
-    staged = _stack([df.select("game", "source_file") for _, df in _staging(spark, tables)])
-    report = history.replay_files(
-        wsp.stores(), imports.parsed_all(wsp), files.file_order(wsp.listing()), staged
-    )
-    wsp.append("audit", report.withColumn("run_at", F.current_timestamp()))
-    return spark.read.parquet(f"{wsp.root}/audit").drop("run_at")
+def replay_imports(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Per-file report of a replay of every staged file; with a lasting
+    ``root``, a later run goes on after the last file recorded there."""
+    return imports.replay_imports(imports.Workspace(spark, tables, root, "replay"))
 
 
 def contest_gaps(spark: SparkSession, tables: str) -> DataFrame:
@@ -197,8 +193,8 @@ def contest_gaps(spark: SparkSession, tables: str) -> DataFrame:
 # --- statistics ------------------------------------------------------------
 
 
-def refresh_combinations(spark: SparkSession, tables: str) -> DataFrame:
-    wsp = imports.Workspace(spark, tables, job="combinations")
+def refresh_combinations(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    wsp = imports.Workspace(spark, tables, root, "combinations")
     return imports.refresh_combination_table(wsp, read_all_draws(spark, tables))
 
 
@@ -214,25 +210,13 @@ def approx_distinct_combinations(spark: SparkSession, tables: str) -> DataFrame:
     return combinations.approx_distinct_combinations(read_all_draws(spark, tables))
 
 
-def update_combinations(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored counts of the store, folded with the draws an import of every
-    staged file inserts; the result replaces the stored counts."""
-    wsp = imports.Workspace(spark, tables, job="update-combinations")
-    store = wsp.stores()
-    stored = combinations.subset_counts(store, combinations.configured_sizes())
-    merged = history.fold_files(store, imports.parsed_all(wsp), files.file_order(wsp.listing()))
-    updated = combinations.with_numbers(combinations.update_combinations(stored, merged))
-    frames = []
-    for spec in GAMES:
-        path = imports.combination_table(wsp, spec).publish(
-            updated.where(F.col("game") == spec.key).drop("game"), ["k"]
-        )
-        frames.append(spark.read.parquet(path).select(F.lit(spec.key).alias("game"), *combinations.COUNT_COLUMNS[1:]))
-    return _stack(frames)
+def update_combinations(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Import every staged file and fold the new draws into the stored counts."""
+    return imports.import_and_update_combinations(imports.Workspace(spark, tables, root, "update-combinations"))
 
 
-def coverage_cycles(spark: SparkSession, tables: str) -> DataFrame:
-    wsp = imports.Workspace(spark, tables, job="cycles")
+def coverage_cycles(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    wsp = imports.Workspace(spark, tables, root, "cycles")
     return imports.refresh_cycle_table(wsp, read_all_draws(spark, tables))
 
 
@@ -304,17 +288,17 @@ def export_comparisons_json(spark: SparkSession, tables: str) -> DataFrame:
 # --- streams -----------------------------------------------------------------
 
 
-def stream_ticket_checks(spark: SparkSession, tables: str) -> DataFrame:
-    return streaming_jobs.stream_ticket_checks(spark, tables)
+def stream_ticket_checks(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return streaming_jobs.stream_ticket_checks(spark, tables, root)
 
 
-def stream_compare_bets(spark: SparkSession, tables: str) -> DataFrame:
-    return streaming_jobs.stream_compare_bets(spark, tables)
+def stream_compare_bets(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return streaming_jobs.stream_compare_bets(spark, tables, root)
 
 
-def stream_pending_files(spark: SparkSession, tables: str) -> DataFrame:
-    return streaming_jobs.stream_pending_files(spark, tables)
+def stream_pending_files(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return streaming_jobs.stream_pending_files(spark, tables, root)
 
 
-def stream_import_staged_rows(spark: SparkSession, tables: str) -> DataFrame:
-    return streaming_jobs.stream_import_staged_rows(spark, tables)
+def stream_import_staged_rows(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    return streaming_jobs.stream_import_staged_rows(spark, tables, root)

@@ -1,13 +1,13 @@
 """How many numbers each stored ticket shares with each past draw.
 
-Plan shape: the draw history is the small side -- its row count is checked
-against ``MAX_BROADCAST_DRAWS`` and only then are its number masks (8 bytes
-per draw) broadcast.  Tickets stay where they are read: each Arrow batch of
-ticket masks is AND-ed with all draw masks and popcounted with numpy, and
-the per-ticket histogram of hit counts is emitted.  No ticket-draw pair is
-ever materialised as a row, and tickets are never shuffled.  Histories
-above the bound are processed in broadcast-sized slices whose histograms are
-summed.
+Plan shape: number sets are 8-byte masks.  Draws are gathered into blocks of
+about ``DRAWS_PER_BLOCK`` masks and tickets into chunks of at most
+``TICKETS_PER_CHUNK``, both on executors.  Every chunk meets every block of
+its game in a plain equi-join, so Spark broadcasts the blocks while they are
+below its size threshold and shuffles them beyond it.  Each joined row is one
+fixed-size tile: numpy ANDs and counts the bits of its pairs, and only
+histograms leave the task.  No ticket-draw pair ever becomes a row, and no
+step holds more than a few tiles however long the history is.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from drawlab.operators.tickets import valid_tickets
 from drawlab.sources.tables import spread
 from drawlab.spec import GAMES, per_game
 
-MAX_BROADCAST_DRAWS = 2_000_000  # 16 MB of masks per broadcast
-_TICKETS_PER_STEP = 2048
+TICKETS_PER_CHUNK = 256
+DRAWS_PER_BLOCK = 512
 
 
 def ticket_masks(bets: DataFrame, specs=GAMES) -> DataFrame:
@@ -37,122 +37,89 @@ def ticket_masks(bets: DataFrame, specs=GAMES) -> DataFrame:
     return valid_tickets(spread(bets), specs=specs).select("bet_id", "game", mask.alias("tmask"))
 
 
-def _draw_slices(draws: DataFrame, specs) -> list[dict[str, np.ndarray]]:
-    """Draw masks per game, cut into slices of at most MAX_BROADCAST_DRAWS."""
-    pool = per_game(F.col("game"), "pool", specs)
-    masks = draws.select(
-        "game",
-        "contest",
-        F.aggregate("balls", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(bit_of(x, pool))).alias("m"),
-    )
-    counts = {r.game: r.c for r in masks.groupBy("game").agg(F.count(F.lit(1)).alias("c")).collect()}
-    n_slices = max(1, -(-max(counts.values(), default=0) // MAX_BROADCAST_DRAWS))
-    slices = []
-    for s in range(n_slices):
-        part = masks.where(F.pmod(F.xxhash64("game", "contest"), F.lit(n_slices)) == s) if n_slices > 1 else masks
-        rows = part.collect()
-        by_game: dict[str, list[int]] = {}
-        for r in rows:
-            by_game.setdefault(r.game, []).append(r.m)
-        slices.append({g: np.asarray(v, dtype=np.int64) for g, v in by_game.items()})
-    return slices
-
-
-def _histogram_kernel(step: int = _TICKETS_PER_STEP):
-    """A function (ticket masks, draw masks, n) -> (tickets, n + 1) counts of
-    draws per hit count.  Built as a closure over numpy only, so executors
-    receive it by value."""
-
-    def histograms(tmasks: np.ndarray, dmasks: np.ndarray, n: int) -> np.ndarray:
-        out = np.zeros((len(tmasks), n + 1), dtype=np.int64)
-        if len(dmasks) == 0:
-            return out
-        for start in range(0, len(tmasks), step):
-            t = tmasks[start:start + step]
-            hit = np.bitwise_count(t[:, None] & dmasks[None, :]).astype(np.int64)
-            rows = np.arange(len(t), dtype=np.int64)[:, None] * (n + 1)
-            out[start:start + len(t)] = np.bincount((hit + rows).ravel(), minlength=len(t) * (n + 1)).reshape(
-                len(t), n + 1
-            )
-        return out
-
-    return histograms
-
-
-def _per_ticket(bc, sizes: dict[str, tuple[int, int]]):
-    histograms = _histogram_kernel()
-
-    def run(batches):
-        draws = bc.value
-        for pdf in batches:
-            frames = []
-            for game, idx in pdf.groupby("game").indices.items():
-                n, lowest = sizes[game]
-                hist = histograms(pdf["tmask"].to_numpy(np.int64)[idx], draws.get(game, np.zeros(0, np.int64)), n)
-                bet = np.repeat(pdf["bet_id"].to_numpy()[idx], n + 1 - lowest)
-                hits = np.tile(np.arange(lowest, n + 1, dtype=np.int32), len(idx))
-                cnt = hist[:, lowest:].ravel()
-                keep = cnt > 0
-                frames.append(pd.DataFrame({"bet_id": bet[keep], "hits": hits[keep], "n_draws": cnt[keep]}))
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-
-    return run
-
-
-def _per_game(bc, sizes: dict[str, tuple[int, int]]):
-    histograms = _histogram_kernel()
-
-    def run(batches):
-        draws = bc.value
-        totals: dict[str, np.ndarray] = {}
+def ticket_chunks(tickets: DataFrame, size: int) -> DataFrame:
+    """Tickets of one game side by side, at most ``size`` in a row."""
+
+    def chunks(batches):
         for pdf in batches:
-            for game, idx in pdf.groupby("game").indices.items():
-                n, _ = sizes[game]
-                hist = histograms(pdf["tmask"].to_numpy(np.int64)[idx], draws.get(game, np.zeros(0, np.int64)), n)
-                totals[game] = totals.get(game, 0) + hist.sum(axis=0)
-        for game, hist in totals.items():
-            yield pd.DataFrame({"game": game, "hits": np.arange(len(hist), dtype=np.int32), "n_pairs": hist})
+            rows = []
+            for game, part in pdf.groupby("game"):
+                bets, masks = part["bet_id"].to_numpy(), part["tmask"].to_numpy()
+                rows += [(game, bets[i:i + size], masks[i:i + size]) for i in range(0, len(part), size)]
+            yield pd.DataFrame(rows, columns=["game", "bets", "tickets"])
+
+    return tickets.mapInPandas(chunks, "game string, bets array<bigint>, tickets array<bigint>")
+
+
+def draw_blocks(draws: DataFrame, size: int, specs=GAMES) -> DataFrame:
+    """The number masks of each game's draws, about ``size`` in a row."""
+    pool = per_game(F.col("game"), "pool", specs)
+    mask = F.aggregate("balls", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(bit_of(x, pool)))
+    n_blocks = max(1, -(-draws.count() // size))
+    block = F.pmod(F.xxhash64("contest", "balls"), F.lit(n_blocks)).alias("block")
+    return draws.groupBy("game", block).agg(F.collect_list(mask).alias("draws")).select("game", "draws")
+
 
-    return run
+def _histograms(tickets: np.ndarray, draws: np.ndarray, n: int) -> np.ndarray:
+    """For each ticket (row), the draws with 0, 1, .. n hits (column)."""
+    hits = np.bitwise_count(tickets[:, None] & draws[None, :])
+    cells = hits + np.arange(len(tickets))[:, None] * (n + 1)
+    return np.bincount(cells.ravel(), minlength=len(tickets) * (n + 1)).reshape(-1, n + 1)
 
 
-def score_tickets(bets: DataFrame, draws: DataFrame, specs=GAMES) -> DataFrame:
+def _tiles(bets: DataFrame, draws: DataFrame, specs, tickets_per_chunk: int, draws_per_block: int) -> DataFrame:
+    chunks = ticket_chunks(ticket_masks(bets, specs), tickets_per_chunk)
+    return chunks.join(draw_blocks(draws, draws_per_block, specs), "game")
+
+
+def score_tickets(
+    bets: DataFrame, draws: DataFrame, specs=GAMES,
+    tickets_per_chunk: int = TICKETS_PER_CHUNK, draws_per_block: int = DRAWS_PER_BLOCK,
+) -> DataFrame:
     """Per valid ticket and hit count of at least the lowest prize tier: the
     number of past draws of its game with exactly that many hits."""
-    spark = bets.sparkSession
     sizes = {s.key: (s.n, s.lowest_tier) for s in specs}
-    tickets = ticket_masks(bets, specs)
-    parts = []
-    for sl in _draw_slices(draws, specs):
-        bc = spark.sparkContext.broadcast(sl)
-        parts.append(tickets.mapInPandas(_per_ticket(bc, sizes), "bet_id bigint, hits int, n_draws bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if len(parts) > 1:
-        out = out.groupBy("bet_id", "hits").agg(F.sum("n_draws").alias("n_draws"))
-    return out
-
-
-def hit_distribution(bets: DataFrame, draws: DataFrame, specs=GAMES) -> DataFrame:
+
+    def score(batches):
+        for pdf in batches:
+            for tile in pdf.itertuples():
+                n, lowest = sizes[tile.game]
+                counts = _histograms(tile.tickets, tile.draws, n)[:, lowest:]
+                ticket, tier = np.nonzero(counts)
+                yield pd.DataFrame(
+                    {"bet_id": tile.bets[ticket], "hits": tier + lowest, "n_draws": counts[ticket, tier]}
+                )
+
+    tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block)
+    partial = tiles.mapInPandas(score, "bet_id bigint, hits int, n_draws bigint")
+    return partial.groupBy("bet_id", "hits").agg(F.sum("n_draws").alias("n_draws"))
+
+
+def hit_distribution(
+    bets: DataFrame, draws: DataFrame, specs=GAMES,
+    tickets_per_chunk: int = TICKETS_PER_CHUNK, draws_per_block: int = DRAWS_PER_BLOCK,
+) -> DataFrame:
     """Per game and hit count 0..n: pairs of valid ticket and past draw with
-    exactly that many hits.  Each task emits one partial histogram per game
-    (map-side combine); the final sum shuffles a few rows per task."""
-    spark = bets.sparkSession
-    sizes = {s.key: (s.n, s.lowest_tier) for s in specs}
-    tickets = ticket_masks(bets, specs)
-    parts = []
-    for sl in _draw_slices(draws, specs):
-        bc = spark.sparkContext.broadcast(sl)
-        parts.append(tickets.mapInPandas(_per_game(bc, sizes), "game string, hits int, n_pairs bigint"))
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
-    grid = spark.createDataFrame(
+    exactly that many hits.  Each task emits one histogram per game, so the
+    final sum shuffles a few rows per task."""
+    sizes = {s.key: s.n for s in specs}
+
+    def count(batches):
+        totals = {}
+        for pdf in batches:
+            for tile in pdf.itertuples():
+                counts = _histograms(tile.tickets, tile.draws, sizes[tile.game]).sum(axis=0)
+                totals[tile.game] = totals.get(tile.game, 0) + counts
+        for game, counts in totals.items():
+            yield pd.DataFrame({"game": game, "hits": np.arange(len(counts)), "n_pairs": counts})
+
+    tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block)
+    summed = tiles.mapInPandas(count, "game string, hits int, n_pairs bigint").groupBy("game", "hits").agg(
+        F.sum("n_pairs").alias("n_pairs")
+    )
+    grid = bets.sparkSession.createDataFrame(
         [(s.key, h) for s in specs for h in range(s.n + 1)], "game string, hits int"
     )
-    summed = partial.groupBy("game", "hits").agg(F.sum("n_pairs").alias("n_pairs"))
     return grid.join(summed, ["game", "hits"], "left").select(
         "game", "hits", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs")
     )

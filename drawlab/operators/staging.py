@@ -96,6 +96,11 @@ def classify_rows(rows: DataFrame, spec: GameSpec) -> DataFrame:
 PARSED_COLUMNS = ["game", "source_file", "row_index", "contest", "draw_date", "balls", "reject_reason"]
 
 
+def draw_rows(parsed_with_text: DataFrame) -> DataFrame:
+    """The typed columns, and the place as the draw store keeps it."""
+    return parsed_with_text.select(*PARSED_COLUMNS, text.normalize_text(F.col("local")).alias("location"))
+
+
 def parse_staged_draws(staging: DataFrame, spec: GameSpec | None = None, keep_text: bool = False) -> DataFrame:
     """Typed staged rows, one per (game, source_file, row_index); empty rows
     are dropped and unusable ones carry a ``reject_reason``."""
@@ -175,6 +180,7 @@ __all__ = [
     "common_text",
     "conflicting_contests",
     "distinct_rows",
+    "draw_rows",
     "drop_empty_rows",
     "ensure_text_columns",
     "game_spec",

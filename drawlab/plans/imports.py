@@ -5,7 +5,8 @@ All writes go to a workspace folder (see :mod:`drawlab.sources.workspace`):
 * ``store/<game>``       versioned snapshots of the draw store
 * ``ledger``             versioned snapshots of the import ledger
 * ``quarantine/<game>``  rejected staged rows with their reason (one folder for each source)
-* ``audit``              one row per game or file and run (appended)
+* ``audit``              one row per game or file, a folder for each run
+* ``replay``             the report of replayed files and, in ``replayed``, the store after them
 * ``combinations``       subset counts, split by game and k (versioned)
 * ``cycles``             coverage cycles, split by game (versioned)
 * ``staging/<game>``     the working staging table of a game (versioned)
@@ -18,7 +19,6 @@ cannot count a draw twice.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import uuid
 
@@ -51,11 +51,7 @@ class Workspace:
         return base if published is None else published.select(*STORE_COLUMNS)
 
     def stores(self, specs=GAMES) -> DataFrame:
-        out = None
-        for spec in specs:
-            df = self.store(spec)
-            out = df if out is None else out.unionByName(df)
-        return out
+        return stack([self.store(spec) for spec in specs])
 
     @property
     def ledger_table(self) -> ws.VersionedTable:
@@ -74,6 +70,12 @@ class Workspace:
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(f"{self.root}/{name}")
 
+    def audit(self, df: DataFrame) -> DataFrame:
+        """Add a run's rows to the audit table; returns these rows alone."""
+        path = f"{self.root}/audit/run={uuid.uuid4().hex}"
+        df.withColumn("run_at", F.current_timestamp()).write.parquet(path)
+        return self.spark.read.parquet(path).drop("run_at")
+
     def quarantine(self, parsed_with_text: DataFrame, spec: GameSpec, source: str) -> None:
         """Keep the rejected rows of a source, once however often it is read."""
         table = ws.VersionedTable(self.spark, f"{self.root}/quarantine/{spec.key}/source={source}")
@@ -89,52 +91,68 @@ class Workspace:
         snapshot, of = self.store_table(spec).latest_path(), self.statistics_table(spec).read()
         return snapshot is not None and (of is None or of.first().snapshot != snapshot)
 
+    def statistics_are_current(self, spec: GameSpec) -> None:
+        """Record that the derived tables reflect the last store snapshot."""
+        snapshot = self.store_table(spec).latest_path()
+        self.statistics_table(spec).publish(self.spark.createDataFrame([(snapshot,)], "snapshot string"))
+
 
-def parsed_all(wsp: Workspace, specs=GAMES, quarantine: bool = False) -> DataFrame:
+def parsed_all(
+    wsp: Workspace, specs=GAMES, quarantine: bool = False, paths: dict[str, str | None] | None = None,
+    recorded: DataFrame | None = None,
+) -> DataFrame:
     """Typed staged rows of every game, written once to the workspace and
     read back, so the several steps that use them share one parse and start
-    from a plain scan; optionally quarantine the rejected rows with their
-    original text."""
-    out = None
+    from a plain scan.  ``paths`` reads one file of each game it names and
+    none of the others; the files in ``recorded`` are left out.  ``quarantine``
+    also keeps the rejected rows with their original text, which is written
+    for no other purpose."""
+    frames = []
     run = uuid.uuid4().hex[:8]
     for spec in specs:
-        path = f"{wsp.root}/typed/{spec.key}-{run}"
-        staging.parse_staged_draws(wsp.staging(spec), spec, keep_text=True).write.parquet(path)
-        typed = wsp.spark.read.parquet(path)
+        rows, source = wsp.staging(spec), f"all-{run}"
+        if paths is not None:
+            rows = rows.where(F.col("source_file") == F.lit(paths.get(spec.key)))
+            source = source_key(paths.get(spec.key) or "")
+        if recorded is not None:
+            rows = rows.join(recorded.select("game", "source_file"), ["game", "source_file"], "left_anti")
+        typed, path = staging.parse_staged_draws(rows, spec, keep_text=True), f"{wsp.root}/typed/{spec.key}-{run}"
         if quarantine:
-            wsp.quarantine(typed, spec, f"all-{run}")
-        df = typed.select(*staging.PARSED_COLUMNS)
-        out = df if out is None else out.unionByName(df)
-    return out
+            typed.write.parquet(path)
+            typed = wsp.spark.read.parquet(path)
+            wsp.quarantine(typed, spec, source)
+            frames.append(staging.draw_rows(typed))
+        else:
+            staging.draw_rows(typed).write.parquet(path)
+            frames.append(wsp.spark.read.parquet(path))
+    return stack(frames)
 
 
-def _with_location(merged: DataFrame, store: DataFrame) -> DataFrame:
-    """Keep the store's place text on the merged rows (staged places are
-    cleaned separately), so a snapshot has the store's columns."""
-    return merged.join(store.select("game", "contest", "location"), ["game", "contest"], "left")
+def source_key(path: str) -> str:
+    """A staged file's folder name in the quarantine."""
+    return hashlib.sha1(path.encode()).hexdigest()
 
 
-def publish_stores(wsp: Workspace, merged: DataFrame, store: DataFrame, specs=GAMES) -> DataFrame:
-    """Publish one store snapshot per game from a merged history; returns the
-    merged rows (with status) read back from the snapshots."""
-    full = _with_location(merged, store)
-    frames = []
-    for spec in specs:
-        table = wsp.store_table(spec)
-        path = table.publish(full.where(F.col("game") == spec.key))
-        frames.append(wsp.spark.read.parquet(path))
+def stack(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
+def publish_stores(wsp: Workspace, merged: DataFrame, specs=GAMES) -> DataFrame:
+    """Publish one store snapshot per game from a merged history; returns the
+    merged rows (with status) read back from the snapshots."""
+    paths = [wsp.store_table(spec).publish(merged.where(F.col("game") == spec.key)) for spec in specs]
+    return stack([wsp.spark.read.parquet(path) for path in paths])
+
+
 def import_all_files(wsp: Workspace, specs=GAMES) -> DataFrame:
     """Fold every staged file, oldest first, into the store; publish the new
     snapshots and quarantine rejected rows."""
     store = wsp.stores(specs)
     merged = history.fold_files(store, parsed_all(wsp, specs, quarantine=True), files.file_order(wsp.listing()))
-    return publish_stores(wsp, merged, store, specs).select(*history.MERGED_COLUMNS)
+    return publish_stores(wsp, merged, specs).select(*history.MERGED_COLUMNS)
 
 
 def pending(wsp: Workspace, specs=GAMES) -> DataFrame:
@@ -143,10 +161,12 @@ def pending(wsp: Workspace, specs=GAMES) -> DataFrame:
 
 def merge_pending(wsp: Workspace, specs=GAMES) -> DataFrame:
     """Merge each game's pending file into its store and publish the new
-    snapshots (games without a pending file keep their store)."""
-    store = wsp.stores(specs)
-    merged = history.merge_file(store, parsed_all(wsp, specs, quarantine=True), pending(wsp, specs))
-    return publish_stores(wsp, merged, store, specs).select(*history.MERGED_COLUMNS)
+    snapshots (games without a pending file keep their store).  Only the
+    pending files are read and parsed."""
+    todo = pending(wsp, specs).select("game", "path")
+    paths = {r.game: r.path for r in todo.collect()}  # at most one for each game
+    merged = history.merge_file(wsp.stores(specs), parsed_all(wsp, specs, quarantine=True, paths=paths), todo)
+    return publish_stores(wsp, merged, specs).select(*history.MERGED_COLUMNS)
 
 
 def record_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
@@ -172,30 +192,44 @@ def stage_pending_file(wsp: Workspace, specs=GAMES) -> DataFrame:
         rows = wsp.staging(spec).join(todo, ["game", "source_file"], "left_semi")
         path = ws.VersionedTable(wsp.spark, f"{wsp.root}/staging/{spec.key}").publish(rows)
         frames.append(staging.common_text(wsp.spark.read.parquet(path)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return stack(frames)
 
 
 def refresh_combination_table(wsp: Workspace, draws: DataFrame, specs=GAMES) -> DataFrame:
     """Recount subsets per game and publish them split by k, replacing the
     previous counts; returns the published counts."""
-    frames = [refresh_combination_table_for(wsp, draws.where(F.col("game") == s.key), s) for s in specs]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return stack([refresh_combination_table_for(wsp, draws.where(F.col("game") == s.key), s) for s in specs])
 
 
 def refresh_cycle_table(wsp: Workspace, draws: DataFrame, specs=GAMES) -> DataFrame:
     """Recompute coverage cycles per game and publish them, replacing the
     previous ones; returns the published cycles."""
-    frames = [refresh_cycle_table_for(wsp, draws.where(F.col("game") == s.key), s) for s in specs]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return stack([refresh_cycle_table_for(wsp, draws.where(F.col("game") == s.key), s) for s in specs])
+
+
+def replay_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
+    """Apply every staged file in turn and report what each changed.
+
+    A workspace remembers the files it has replayed and the store after them:
+    a later run reads only the others and goes on from there.  The report is
+    published last and names its store, so a stopped run leaves no half step.
+    """
+    record = ws.VersionedTable(wsp.spark, f"{wsp.root}/replay")
+    done, store = record.read(), wsp.stores(specs)
+    staged = stack([wsp.staging(s).select("game", "source_file") for s in specs]).distinct()
+    if done is not None:
+        staged = staged.join(done, ["game", "source_file"], "left_anti")
+        if staged.isEmpty():
+            return done.drop("store")
+        store = wsp.spark.read.parquet(done.agg(F.max_by("store", "seq")).first()[0]) if not done.isEmpty() else store
+    order, parsed = files.file_order(wsp.listing()), parsed_all(wsp, specs, recorded=done)
+    after = ws.VersionedTable(wsp.spark, f"{wsp.root}/replayed").publish(history.fold_files(store, parsed, order))
+    report = history.replay_files(store, parsed, order, staged).withColumn("store", F.lit(after))
+    if done is not None:
+        last = done.groupBy("game").agg(F.max("seq").alias("last"))
+        later = report.join(last, "game", "left").withColumn("seq", F.col("seq") + F.coalesce("last", F.lit(0)))
+        report = done.withColumn("store", F.lit(after)).unionByName(later.drop("last"))
+    return wsp.spark.read.parquet(record.publish(report)).drop("store")
 
 
 AUDIT_SCHEMA = "game string, file_name string, status string, staged_rows bigint, draw_rows bigint"
@@ -230,20 +264,22 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
             rows = wsp.staging(spec).where(F.col("source_file") == cand.path)
             staged_rows = rows.count()
             typed = staging.parse_staged_draws(rows, spec, keep_text=True)
-            wsp.quarantine(typed, spec, hashlib.sha1(cand.path.encode()).hexdigest())
+            wsp.quarantine(typed, spec, source_key(cand.path))
             lag = wsp.statistics_lag(spec)
             merged = history.merge_file(
                 store_before,
-                typed.select(*staging.PARSED_COLUMNS),
+                staging.draw_rows(typed),
                 spark.createDataFrame([(spec.key, cand.path)], "game string, path string"),
             )
-            snapshot = publish_stores(wsp, merged, store_before, [spec])
+            snapshot = publish_stores(wsp, merged, [spec])
             new_store = snapshot.select(*STORE_COLUMNS)
             if lag or snapshot.where(F.col("status") != "unchanged").limit(1).count() > 0:
-                refresh_combination_table_for(wsp, new_store, spec)
+                if lag or not combination_table(wsp, spec).versions():
+                    refresh_combination_table_for(wsp, new_store, spec)
+                else:
+                    update_combination_table_for(wsp, store_before, new_store, spec)
                 refresh_cycle_table_for(wsp, new_store, spec)
-            current = spark.createDataFrame([(wsp.store_table(spec).latest_path(),)], "snapshot string")
-            wsp.statistics_table(spec).publish(current)
+            wsp.statistics_are_current(spec)
             imported.append((spec.key, cand.file_name, cand.modified_at))
             results.append((spec.key, cand.file_name, "SUCCESS", staged_rows, new_store.count()))
         except Exception as exc:  # one game's failure must not stop the others
@@ -253,20 +289,46 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
         done = spark.createDataFrame(imported, "game string, file_name string, modified_at timestamp_ntz")
         wsp.ledger_table.publish(files.record_imports(wsp.ledger(), done))
     report = spark.createDataFrame(results, AUDIT_SCHEMA)
-    wsp.append("audit", report.withColumn("logged_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))))
-    return report
+    return wsp.audit(report)
 
 
 def combination_table(wsp: Workspace, spec: GameSpec) -> ws.VersionedTable:
     return ws.VersionedTable(wsp.spark, f"{wsp.root}/combinations/game={spec.key}")
 
 
+def stored_combinations(wsp: Workspace, spec: GameSpec) -> DataFrame:
+    """The subset counts last published for a game."""
+    return combination_table(wsp, spec).read().select(F.lit(spec.key).alias("game"), *combinations.COUNT_COLUMNS[1:])
+
+
 def refresh_combination_table_for(wsp: Workspace, store: DataFrame, spec: GameSpec) -> DataFrame:
-    counts = combinations.with_numbers(
-        combinations.subset_counts(store, {spec.key: spec.combination_sizes}, [spec]), [spec]
-    )
-    path = combination_table(wsp, spec).publish(counts.drop("game"), ["k"])
-    return wsp.spark.read.parquet(path).select(F.lit(spec.key).alias("game"), *combinations.COUNT_COLUMNS[1:])
+    """Replace a game's subset counts by a recount of its store."""
+    combination_table(wsp, spec).publish(combinations.refresh_combinations(store, [spec]).drop("game"), ["k"])
+    return stored_combinations(wsp, spec)
+
+
+def update_combination_table_for(wsp: Workspace, before: DataFrame, after: DataFrame, spec: GameSpec) -> DataFrame:
+    """Bring a game's subset counts, which reflect ``before``, up to ``after``."""
+    updated = combinations.update_combinations(stored_combinations(wsp, spec), before, after, [spec])
+    combination_table(wsp, spec).publish(updated.drop("game"), ["k"])
+    return stored_combinations(wsp, spec)
+
+
+def import_and_update_combinations(wsp: Workspace, specs=GAMES) -> DataFrame:
+    """Import every staged file and fold the new draws into the stored subset
+    counts.  Counts that do not reflect the store, as before the first run or
+    after a stop, are first made from it."""
+    before = {s.key: wsp.store(s) for s in specs}
+    for spec in specs:
+        if wsp.statistics_lag(spec) or not combination_table(wsp, spec).versions():
+            refresh_combination_table_for(wsp, before[spec.key], spec)
+    import_all_files(wsp, specs)
+    frames = []
+    for spec in specs:
+        frames.append(update_combination_table_for(wsp, before[spec.key], wsp.store(spec), spec))
+        refresh_cycle_table_for(wsp, wsp.store(spec), spec)
+        wsp.statistics_are_current(spec)
+    return stack(frames)
 
 
 def refresh_cycle_table_for(wsp: Workspace, store: DataFrame, spec: GameSpec) -> DataFrame:

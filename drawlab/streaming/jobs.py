@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawlab.operators import compare, files, history, staging, tickets
+from drawlab.plans.imports import Workspace, stack
 from drawlab.sources import workspace as ws
 from drawlab.sources.tables import load_table, read_all_draws, store_draws
 from drawlab.spec import GAMES
 
 FILES_PER_BATCH = 1
+WINNER_FIELDS = [*history.DRAW_FIELDS, "order_key"]
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -116,50 +118,35 @@ def stream_pending_files(spark: SparkSession, tables: str, root: str | None = No
 def stream_import_staged_rows(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Import result rows as staged files arrive.
 
-    Each micro-batch is typed once and written (rejected rows to the
-    quarantine), then its winning row per (game, contest) -- latest file,
-    then highest row -- is folded into the running winners table with the
-    same ``max_by`` over the file order.  So a late row from an older file
-    never overrides a newer one, copies change nothing, and replaying a batch
-    after a restart rewrites the same folders and the same winners.  The
-    result merges the winners into the original store.
+    Each micro-batch is typed once; its rejected rows go to the quarantine and
+    its winning row per (game, contest) -- latest file, then highest row -- is
+    appended to the winners, so a batch's work does not grow with the history.
+    The winners are reduced by the same rule when they are read: a late row
+    from an older file never overrides a newer one, and neither copies nor a
+    batch replayed after a restart change anything.
     """
-    root = root or ws.new_workspace(spark, "stream-import")
-    order = files.file_order(load_table(spark, tables, "draw_files"))
-    winners_table = ws.VersionedTable(spark, f"{root}/winners")
-    store = None
+    wsp = Workspace(spark, tables, root, "stream-import")
+    order = files.file_order(wsp.listing())
     for spec in GAMES:
-        s = store_draws(load_table(spark, tables, spec.draws_table), spec)
-        store = s if store is None else store.unionByName(s)
 
         def process(batch: DataFrame, batch_id: int, spec=spec) -> None:
             rows = batch.select(F.lit(spec.key).alias("game"), "source_file", "row_index", *spec.staging_fields)
-            typed_path = f"{root}/typed/{spec.key}/batch={batch_id}"
-            staging.classify_rows(rows, spec).where(~F.col("is_empty")).write.mode("overwrite").parquet(typed_path)
-            typed = spark.read.parquet(typed_path)
-            staging.quarantine_rows(typed, spec).write.mode("overwrite").parquet(
-                f"{root}/quarantine/{spec.key}/batch={batch_id}"
-            )
-            fresh = history.winning_rows(
-                history.with_file_order(typed.select(*staging.PARSED_COLUMNS), order),
-                ["draw_date", "balls", "order_key"],
-            )
-            previous = winners_table.read()
-            combined = fresh if previous is None else previous.unionByName(fresh)
-            merged = combined.groupBy("game", "contest").agg(
-                F.max_by(F.struct("draw_date", "balls", "order_key"), F.col("order_key")).alias("w")
-            ).select("game", "contest", "w.draw_date", "w.balls", "w.order_key")
-            winners_table.publish(merged)
+            typed = staging.classify_rows(rows, spec).where(~F.col("is_empty")).persist()
+            wsp.quarantine(typed.dropDuplicates(staging.KEY), spec, f"batch-{batch_id}")
+            ordered = history.with_file_order(staging.draw_rows(typed), order)
+            wsp.append("winners", history.winning_rows(ordered, WINNER_FIELDS))
+            typed.unpersist()
 
         query = (
             stream_table(spark, tables, spec.staging_table)
             .writeStream.foreachBatch(process)
-            .option("checkpointLocation", f"{root}/_checkpoints/import-{spec.key}")
+            .option("checkpointLocation", f"{wsp.root}/_checkpoints/import-{spec.key}")
             .trigger(availableNow=True)
             .start()
         )
         _run(query)
-    winners = winners_table.read()
-    if winners is None:
-        winners = spark.createDataFrame([], "game string, contest bigint, draw_date date, balls array<int>")
-    return history.merge_into_store(store, winners.select("game", "contest", "draw_date", "balls"))
+    store = stack([store_draws(load_table(spark, tables, s.draws_table), s) for s in GAMES])
+    if not ws.exists(spark, f"{wsp.root}/winners"):
+        return store.select(*history.MERGED_COLUMNS[:-1], F.lit("unchanged").alias("status"))
+    winners = spark.read.parquet(f"{wsp.root}/winners").withColumn("reject_reason", F.lit(None))
+    return history.merge_into_store(store, history.winning_rows(winners)).select(*history.MERGED_COLUMNS)

@@ -87,21 +87,47 @@ def test_subset_counts_match_itertools(spark):
     assert all(r.k == len(r.numbers) for r in got)
 
 
+def _counts(df):
+    return sorted((r.game, r.k, tuple(r.numbers), r.frequency, r.first_contest, r.last_contest) for r in df.collect())
+
+
+def test_subsets_with_numbers_outside_the_pool_are_counted(spark):
+    rows = [(1, [1, 2, 3, 4, 5]), (2, [1, 2, 3, 4, 99]), (3, [0, 2, 99, None, 99])]  # made-up odd balls
+    got = {tuple(r.numbers): (r.frequency, r.first_contest, r.last_contest)
+           for r in combinations.refresh_combinations(_draws(spark, "small", rows), specs=[SMALL]).collect()}
+    assert got[(99,)] == (2, 2, 3) and got[(2, 99)] == (2, 2, 3) and got[(0, 2, 99)] == (1, 3, 3)
+    assert got[(1, 2, 3, 4)] == (2, 1, 2) and got[(2,)] == (3, 1, 3)
+    assert sum(f for f, _, _ in got.values()) == 30 + 30 + 7
+
+
+def test_both_ways_to_count_subsets_agree(spark):
+    rnd = random.Random(8)
+    rows = [(c, rnd.sample(range(1, 13), 5)) for c in range(1, 60)] + [(60, [1, 1, None, 2, 40]), (61, [None] * 5)]
+    draws, ks = _draws(spark, "small", rows), SMALL.combination_sizes
+    expanded = combinations._counted(combinations.subset_masks(draws, ks, SMALL), "k", "mask")
+    for low in (5, 12, 14):
+        lattice = combinations.lattice_counts(draws, ks, SMALL, low)
+        assert sorted(map(tuple, lattice.collect())) == sorted(map(tuple, expanded.collect())), low
+
+
 def test_update_equals_recount(spark):
     rnd = random.Random(5)
     rows = [(c, rnd.sample(range(1, 13), 5)) for c in range(1, 41)]
-    old, new = rows[:30], rows[30:]
-    stored = combinations.subset_counts(_draws(spark, "small", old), {"small": SMALL.combination_sizes}, [SMALL])
-    merged = _draws(spark, "small", old).selectExpr("*", "'unchanged' AS status").unionByName(
-        _draws(spark, "small", new).selectExpr("*", "'inserted' AS status")
-    )
-    updated = combinations.with_numbers(combinations.update_combinations(stored, merged, [SMALL]), [SMALL])
-    full = combinations.refresh_combinations(_draws(spark, "small", rows), specs=[SMALL])
+    before = _draws(spark, "small", rows[:30])
+    stored = combinations.refresh_combinations(before, specs=[SMALL])
+    reordered = [(c, b[::-1]) for c, b in rows]
+    changed = [(1, [8, 9, 10, 11, 12]), *rows[1:]]
+    for history in (rows, reordered, changed, rows[:30], rows[1:]):
+        after = _draws(spark, "small", history)
+        updated = combinations.update_combinations(stored, before, after, [SMALL])
+        assert _counts(updated) == _counts(combinations.refresh_combinations(after, specs=[SMALL]))
 
-    def key(r):
-        return (tuple(r.numbers), r.frequency, r.first_contest, r.last_contest)
 
-    assert sorted(map(key, updated.collect())) == sorted(map(key, full.collect()))
+def test_update_reads_the_stored_counts_unless_numbers_changed(spark):
+    before, after = _draws(spark, "tiny", [(1, [1, 2])]), _draws(spark, "tiny", [(1, [2, 1]), (2, [2, 3])])
+    # Made-up stored count that no recount would give.
+    stored = spark.createDataFrame([("tiny", 1, [2], 100, 1, 1)], combinations.refresh_combinations(before, [TINY]).schema)
+    assert ("tiny", 1, (2,), 101, 1, 2) in _counts(combinations.update_combinations(stored, before, after, [TINY]))
 
 
 def test_hits_match_brute_force(spark):
@@ -112,17 +138,19 @@ def test_hits_match_brute_force(spark):
     bets = spark.createDataFrame(
         [(i, "small", t) for i, t in tickets], "bet_id bigint, game string, numeros array<int>"
     )
-    got = {(r.bet_id, r.hits): r.n_draws for r in hits.score_tickets(bets, _draws(spark, "small", draws), [SMALL]).collect()}
-    expected = {}
+    expected, pairs = {}, dict.fromkeys(range(6), 0)
     for i, t in tickets:
         ts = {x for x in t if 1 <= x <= 12}
         for _, d in draws:
             h = len(ts & set(d))
+            pairs[h] += 1
             if h >= 3:
                 expected[(i, h)] = expected.get((i, h), 0) + 1
-    assert got == expected
-    dist = {r.hits: r.n_pairs for r in hits.hit_distribution(bets, _draws(spark, "small", draws), [SMALL]).collect()}
-    assert sum(dist.values()) == len(tickets) * len(draws)
+    for chunk, block in ((256, 512), (3, 5)):
+        scored = hits.score_tickets(bets, _draws(spark, "small", draws), [SMALL], chunk, block)
+        assert sorted(map(tuple, scored.collect())) == sorted((i, h, c) for (i, h), c in expected.items())
+        spread = hits.hit_distribution(bets, _draws(spark, "small", draws), [SMALL], chunk, block)
+        assert {r.hits: r.n_pairs for r in spread.collect()} == pairs
 
 
 def test_generation_matches_python_loop(spark):
