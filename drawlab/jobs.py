@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlab.operators import combinations, compare, cycles, files, frequency, generate, history, hits, staging, tickets
+from drawlab.operators import combinations, compare, cycles, files, frequency, generate, history, hits, outcomes, staging, tickets
 from drawlab.operators.tickets import latest_per_game
 from drawlab.plans import imports
 from drawlab.sources import delimited, jsonout
@@ -235,6 +235,17 @@ def hit_distribution(spark: SparkSession, tables: str) -> DataFrame:
     return hits.hit_distribution(_bets(spark, tables), read_all_draws(spark, tables))
 
 
+def settle_tickets(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """What every stored ticket won in its draw, once all staged files are imported."""
+    wsp = imports.Workspace(spark, tables, root, "settle")
+    imports.import_all_files(wsp)
+    return outcomes.settle_tickets(_bets(spark, tables), wsp.stores(), prize_tiers(spark, tables))
+
+
+def backtest_suggestions(spark: SparkSession, tables: str) -> DataFrame:
+    return outcomes.backtest_suggestions(_bets(spark, tables), read_all_draws(spark, tables))
+
+
 def resolve_requests(spark: SparkSession, tables: str) -> DataFrame:
     return generate.resolve_requests(load_table(spark, tables, "bet_requests"))
 
