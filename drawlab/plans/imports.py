@@ -263,12 +263,11 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
         try:
             rows = wsp.staging(spec).where(F.col("source_file") == cand.path)
             staged_rows = rows.count()
-            typed = staging.parse_staged_draws(rows, spec, keep_text=True)
-            wsp.quarantine(typed, spec, source_key(cand.path))
+            parsed = parsed_all(wsp, [spec], quarantine=True, paths={spec.key: cand.path})
             lag = wsp.statistics_lag(spec)
             merged = history.merge_file(
                 store_before,
-                staging.draw_rows(typed),
+                parsed,
                 spark.createDataFrame([(spec.key, cand.path)], "game string, path string"),
             )
             snapshot = publish_stores(wsp, merged, [spec])
