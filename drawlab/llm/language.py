@@ -1,12 +1,11 @@
 """Stupid-backoff language-model scores from the corpus's own n-gram counts.
 
-Documents are dealt by hash into chunks of bounded size, half of them even and
-half odd.  Each chunk sends every distinct n-gram once, with its count, to the
-count table, which is partitioned by the n-gram's hash; however common an
-n-gram is, a partition gets one entry for it from a chunk.  The table joins each
-chunk's n-grams with their counts in the half that the chunk is not in, so a
-document never vouches for itself.  The chunk looks up the n-grams of its
-documents and sums the scores of each.
+Documents are dealt by hash into chunks of bounded size.  Each chunk sends every
+distinct n-gram once, with its count, to the count table, which is partitioned by
+the n-gram's hash; however common an n-gram is, a partition gets one entry for it
+from a chunk.  The table returns each chunk's n-grams with their counts in the
+whole corpus.  The chunk looks up the n-grams of its documents, subtracts what
+each document holds itself, so that none vouches for itself, and sums the scores.
 
 N-grams travel as packed arrays of 48-bit hashes.  As a table partition is
 bounded and its number adds to the hash, two n-grams in it are taken for each
@@ -68,6 +67,19 @@ def _distinct(grams: list[np.ndarray], rows: np.ndarray, parts: int) -> tuple[np
     return (((unique >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64), unique & _LOW, counts, places
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts as 48-bit numbers, all lowest bytes first: the zeros at the top of
+    small counts then stand together and take no room once compressed."""
+    return np.ascontiguousarray(counts.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
+
+
+def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
+    low = np.frombuffer(packed, np.uint8).reshape(6, -1)
+    wide = np.zeros((low.shape[1], 8), np.uint8)
+    wide[:, :6] = low.T
+    return wide.view(np.int64).ravel()
+
+
 def _counter(order: int, parts: int):
     def count(chunk: pa.Table) -> pa.Table:
         """A chunk's distinct n-grams, a row for each partition of the table."""
@@ -81,7 +93,7 @@ def _counter(order: int, parts: int):
             "part": pa.array(full, pa.int32()),
             "chunk": pa.array([number] * len(full), pa.int32()),
             "grams": pa.array([packed[ends[p] : ends[p + 1]].tobytes() for p in full], pa.binary()),
-            "counts": pa.array([counts[ends[p] : ends[p + 1]].astype(np.uint32).tobytes() for p in full], pa.binary()),
+            "counts": pa.array([_pack(counts[ends[p] : ends[p + 1]]) for p in full], pa.binary()),
         })
 
     return count
@@ -93,44 +105,48 @@ def _column(table: pa.Table, number: int) -> pa.Array:
 
 
 def _look_up(entries: pa.Table) -> pa.Table:
-    """One partition of the count table: every chunk's n-grams with their counts
-    in the other half of the chunks."""
+    """One partition of the count table: the counts of every chunk's n-grams
+    in all chunks together."""
     packed = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 6) for x in entries.column("grams")]
     wide = np.zeros((sum(map(len, packed)), 8), np.uint8)
     np.concatenate(packed, out=wide[:, :6])
-    half = np.repeat(np.array(entries.column("chunk")) % 2, [len(x) for x in packed])
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in entries.column("counts")])
+    counts = np.concatenate([_unpack(x.as_buffer()) for x in entries.column("counts")])
     unique, at = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
-    totals = [np.bincount(at, np.where(half == h, counts, 0), len(unique)) for h in (0, 1)]
-    other = np.where(half == 0, totals[1][at], totals[0][at]).astype(np.uint32)
+    totals = np.bincount(at, counts, len(unique))[at]
     ends = np.cumsum([0] + [len(x) for x in packed])
     return pa.table({
         "chunk": entries.column("chunk"),
         "part": entries.column("part"),
-        "counts": pa.array([other[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+        "counts": pa.array([_pack(totals[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
     })
 
 
+def _elsewhere(known: np.ndarray, places: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often the n-gram at each word occurs in other texts than the word's own."""
+    _, at, own = np.unique(text * len(known) + places, return_inverse=True, return_counts=True)
+    return known[places] - own[at]
+
+
 def _scorer(order: int, parts: int):
     def score(docs: pa.Table, counted: pa.Table) -> pa.Table:
         docs = docs.combine_chunks()
         grams, rows = _ngrams(_column(docs, 1), order)
         places = _distinct(grams, rows, parts)[3]
         blobs = counted.sort_by("part").column("counts").to_pylist()
-        known = np.frombuffer(b"".join(blobs), np.uint32).astype(np.float64)
-        whole = max(known[0], 1.0)  # the number of words has the smallest hash
-        size = len(grams[0])
-        seen = known[places[0]] if size else np.zeros(0)
-        log = np.log(np.maximum(seen, 0.5) / whole)
+        known = np.concatenate([_unpack(x) for x in blobs])
+        size, words = len(grams[0]), np.diff(rows)
+        text = np.repeat(np.arange(len(words)), words)
+        whole = np.maximum(known[0] - words, 1)  # the number of words has the smallest hash
+        seen = _elsewhere(known, places[0], text)
+        log = np.log(np.maximum(seen, 0.5) / whole[text])
         for n in range(1, order):
             inside = _inside(rows, size, n)
-            more = np.where(inside, known[places[n]], 0)
+            more = np.where(inside, _elsewhere(known, places[n], text), 0)
             before = np.concatenate(([1.0], seen[:-1])) if size else seen
             found = more > 0
             log = np.where(found, np.log(np.where(found, more / np.maximum(before, 1), 1)), log + np.where(inside, np.log(BACKOFF), 0))
             seen = more
-        total = np.concatenate(([0.0], np.cumsum(log)))
-        sums, words = total[rows[1:]] - total[rows[:-1]], np.diff(rows)
+        sums = np.bincount(text, log, len(words))  # each text by itself, so equal texts score alike
         return pa.table({
             "id": docs.column(0),
             "n_words": pa.array(words, pa.int64()),
@@ -145,7 +161,7 @@ def score_documents(docs: DataFrame, order: int = 2, id_column: str = "doc_id",
     """Score whole texts with n-grams of up to ``order`` words.
 
     A word scores the share of its n-gram among those that continue the same
-    words; an n-gram unseen in the other half of the corpus backs off to the
+    words; an n-gram unseen in all other texts backs off to the
     next shorter one at BACKOFF times its score, and an unseen word counts as
     half of one seen.  Returns the id, ``n_words``, ``log_score`` (natural
     logarithms summed over the text) and ``mean_log_score`` (for each word; null
@@ -154,7 +170,7 @@ def score_documents(docs: DataFrame, order: int = 2, id_column: str = "doc_id",
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     whole = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = 2 * max(1, -(-whole // (2 * CHUNK_BYTES)))
+    chunks = max(2, -(-whole // CHUNK_BYTES))
     id_type = docs.schema[id_column].dataType.simpleString()
     chunk = F.pmod(F.xxhash64(F.col(id_column), text), F.lit(chunks)).cast("int")
     dealt = docs.select(F.col(id_column).alias("id"), text.alias("text"), chunk.alias("chunk"))

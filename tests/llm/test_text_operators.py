@@ -1,10 +1,12 @@
 """Text operators against brute force on small made-up rows, odd ones included."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from drawlab.llm import licenses, mixing, packing, toxicity
+from drawlab.llm import language, licenses, mixing, packing, toxicity
 from drawlab.llm.extraction import extract_text, main_text, parse
 from drawlab.llm.language import BACKOFF, score_documents
 from drawlab.llm.near_text import near_duplicates
@@ -120,6 +122,36 @@ def test_language_scores_back_off(spark):
     assert score_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def brute_language_scores(texts, order):
+    """Every text against the n-gram counts of all others."""
+    runs = lambda words, n: Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+    split, out = [(t or "").split() for t in texts], []
+    for own, words in enumerate(split):
+        counts = Counter()
+        for other, theirs in enumerate(split):
+            for n in range(1, order + 1) if other != own else ():
+                counts += runs(theirs, n)
+        whole, total = sum(c for gram, c in counts.items() if len(gram) == 1), 0.0
+        for at in range(len(words)):
+            grams = [tuple(words[at - n + 1 : at + 1]) for n in range(min(order, at + 1), 0, -1)]
+            used = next((i for i, gram in enumerate(grams) if counts[gram]), len(grams) - 1)
+            below = counts[grams[used][:-1]] if len(grams[used]) > 1 else max(whole, 1)
+            total += used * np.log(BACKOFF) + np.log(max(counts[grams[used]], 0.5) / below)
+        out.append(total)
+    return out
+
+
+def test_language_scores_count_all_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "CHUNK_BYTES", 60)
+    random = np.random.default_rng(4)
+    texts = [" ".join(random.choice(list("abcde"), int(n))) for n in random.integers(0, 12, 30)]
+    texts += ["only here twice", "only here twice", "never seen", None]
+    rows = [(i, t, None, None, None) for i, t in enumerate(texts)]
+    got = {r.doc_id: r.log_score for r in score_documents(spark.createDataFrame(rows, DOCS), order=2).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], brute_language_scores(texts, 2))
+    assert got[30] == got[31]
+
+
 def test_tool_calls_link_in_order(spark):
     # Calls made up for this test.
     calls = spark.createDataFrame(
