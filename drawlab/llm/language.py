@@ -7,8 +7,8 @@ from a chunk.  The table returns each chunk's n-grams with their counts in the
 whole corpus.  The chunk looks up the n-grams of its documents, subtracts what
 each document holds itself, so that none vouches for itself, and sums the scores.
 
-N-grams travel as packed arrays of 48-bit hashes.  As a table partition is
-bounded and its number adds to the hash, two n-grams in it are taken for each
+N-grams travel as sorted 48-bit places within their table partition, each written
+as its distance from the one before.  As a table partition is bounded, two n-grams in it are taken for each
 other less than once in ten million times, whatever the size of the corpus.
 """
 
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from drawlab.llm.words import hash_words, mix, text_slices
 
-CHUNK_BYTES = 12_000_000  # of text, about
+CHUNK_BYTES = 8_000_000  # of text, about
 BACKOFF = 0.4
 _NEXT = np.uint64(0xC2B2AE3D27D4EB4F)
 _ALL = np.uint64(1)  # stands for the number of words
-_LOW = np.uint64((1 << 48) - 1)
+_HALF = np.uint64(32)
 
 
 def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -50,12 +50,13 @@ def _inside(rows: np.ndarray, size: int, before: int) -> np.ndarray:
 
 
 def _distinct(grams: list[np.ndarray], rows: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Distinct n-grams in the order of the table's partitions: partition, hash,
-    count, and where those of each length are found."""
+    """Distinct n-grams in the order of the table's partitions: partition, place
+    in it, count, and where those of each length are found."""
     size = len(grams[0])
     valid = [_inside(rows, size, n) for n in range(len(grams))]
     flat = np.concatenate([np.full(1, _ALL), *(g[v] for g, v in zip(grams, valid))])
-    # The upper half of the hash chooses the partition, so sorted hashes are in the partitions' order.
+    # Hash times partitions, a number of 128 bits: the upper word is the partition, the lower one the
+    # place in it, and both are in the order of the sorted hashes.
     unique, at, counts = np.unique(flat, return_inverse=True, return_counts=True)
     counts[at[0]] += size - 1
     places, begin = [], 1
@@ -64,13 +65,15 @@ def _distinct(grams: list[np.ndarray], rows: np.ndarray, parts: int) -> tuple[np
         own[v] = at[begin : begin + int(v.sum())]
         begin += int(v.sum())
         places.append(own)
-    return (((unique >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64), unique & _LOW, counts, places
+    times = np.uint64(parts)
+    part = ((unique >> _HALF) * times + ((unique & np.uint64(0xFFFFFFFF)) * times >> _HALF)) >> _HALF
+    return part.astype(np.int64), (unique * times) >> np.uint64(16), counts, places
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    """Counts as 48-bit numbers, all lowest bytes first: the zeros at the top of
-    small counts then stand together and take no room once compressed."""
-    return np.ascontiguousarray(counts.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers of 48 bits, all lowest bytes first: the zeros at the top of small
+    numbers then stand together and take no room once compressed."""
+    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :6].T).tobytes()
 
 
 def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
@@ -87,12 +90,11 @@ def _counter(order: int, parts: int):
         part, grams, counts, _ = _distinct(*_ngrams(_column(chunk, 1), order), parts)
         ends = np.searchsorted(part, np.arange(parts + 1))
         full = [p for p in range(parts) if ends[p + 1] > ends[p]]
-        packed = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :6])
         number = chunk.column(2)[0].as_py()
         return pa.table({
             "part": pa.array(full, pa.int32()),
             "chunk": pa.array([number] * len(full), pa.int32()),
-            "grams": pa.array([packed[ends[p] : ends[p + 1]].tobytes() for p in full], pa.binary()),
+            "grams": pa.array([_pack(np.diff(grams[ends[p] : ends[p + 1]], prepend=np.uint64(0))) for p in full], pa.binary()),
             "counts": pa.array([_pack(counts[ends[p] : ends[p + 1]]) for p in full], pa.binary()),
         })
 
@@ -107,13 +109,11 @@ def _column(table: pa.Table, number: int) -> pa.Array:
 def _look_up(entries: pa.Table) -> pa.Table:
     """One partition of the count table: the counts of every chunk's n-grams
     in all chunks together."""
-    packed = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 6) for x in entries.column("grams")]
-    wide = np.zeros((sum(map(len, packed)), 8), np.uint8)
-    np.concatenate(packed, out=wide[:, :6])
+    grams = [np.cumsum(_unpack(x.as_buffer())) for x in entries.column("grams")]
     counts = np.concatenate([_unpack(x.as_buffer()) for x in entries.column("counts")])
-    unique, at = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
+    unique, at = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(at, counts, len(unique))[at]
-    ends = np.cumsum([0] + [len(x) for x in packed])
+    ends = np.cumsum([0] + [len(x) for x in grams])
     return pa.table({
         "chunk": entries.column("chunk"),
         "part": entries.column("part"),
@@ -157,7 +157,7 @@ def _scorer(order: int, parts: int):
     return score
 
 
-def score_documents(docs: DataFrame, order: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score whole texts with n-grams of up to ``order`` words.
 
     A word scores the share of its n-gram among those that continue the same

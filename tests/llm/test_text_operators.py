@@ -150,6 +150,8 @@ def test_language_scores_count_all_other_texts(spark, monkeypatch):
     got = {r.doc_id: r.log_score for r in score_documents(spark.createDataFrame(rows, DOCS), order=2).collect()}
     assert np.allclose([got[i] for i in range(len(texts))], brute_language_scores(texts, 2))
     assert got[30] == got[31]
+    got = {r.doc_id: r.log_score for r in score_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert np.allclose([got[i] for i in range(len(texts))], brute_language_scores(texts, 3))
 
 
 def test_tool_calls_link_in_order(spark):
