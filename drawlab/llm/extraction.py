@@ -2,7 +2,8 @@
 
 Every page becomes a tree whose subtrees are hashed.  Spark counts on how many
 pages of a host each subtree occurs; subtrees that recur on most pages of a host
-are its template and are deleted.  Elements that are no article by their kind
+are its template and are deleted; copies of one article count as one page there, or
+a much copied article would be taken for template.  Elements that are no article by their kind
 (menus, forms, scripts) or by what they call themselves go as well, and where a
 page marks its article, only that is read.
 """
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -186,14 +186,16 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages of the batch by host and subtree; subtree 0 counts all pages."""
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which articles of a host each subtree stands beside or in; subtree 0 has all articles."""
     for batch in batches:
-        seen: Counter = Counter()
-        for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            seen.update((host, h) for h in {0, *parse(page.as_py() or "").hashes()})
-        hosts, subtrees = zip(*seen) if seen else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64()), pa.array(list(seen.values()), pa.int64())], ["host", "subtree", "pages"])
+        seen: set[tuple[str, int, int]] = set()
+        for host, markup in zip(batch.column(0).to_pylist(), batch.column(1)):
+            page = parse(markup.as_py() or "")
+            article = _text_hash(main_text(page))
+            seen.update((host, h, article) for h in {0, *page.hashes()})
+        hosts, subtrees, articles = zip(*seen) if seen else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64()), pa.array(articles, pa.int64())], ["host", "subtree", "article"])
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", text_column: str = "text", share: float = 0.5,
@@ -202,14 +204,15 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     column of that name.
 
     A subtree is template if it occurs on more than ``share`` of its host's
-    pages and on ``least_pages`` at least.  Pages without a host form one site.
+    pages and on ``least_pages`` at least, where pages with the same article
+    text count once.  Pages without a host form one site.
     A null or empty page has an empty text.  Character references are decoded,
     white space within a block becomes one space, and blocks stand on lines of
     their own.  Nothing else is dropped or cut.
     """
     scratch, host = Scratch(pages.sparkSession, "extract"), host_of(F.col(url_column).cast("string"))
-    counted = pages.select(host.alias("host"), F.col(html_column).cast("string").alias("html")).mapInArrow(_count_subtrees, "host string, subtree long, pages long")
-    counted = counted.groupBy("host", "subtree").agg(F.sum("pages").alias("pages")).where(f"pages >= {least_pages}")
+    counted = pages.select(host.alias("host"), F.col(html_column).cast("string").alias("html")).mapInArrow(_subtrees, "host string, subtree long, article long").distinct()
+    counted = counted.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(f"pages >= {least_pages}")
     counted = scratch.table("recurring", counted)
     whole = counted.where("subtree = 0").select("host", F.col("pages").alias("whole"))
     template = counted.where("subtree <> 0").join(whole, "host").where(F.col("pages") > share * F.col("whole"))

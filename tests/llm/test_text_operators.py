@@ -114,6 +114,13 @@ def test_page_text_without_template(spark):
     assert got[3] == "T & 3\nOne bold two 3" and got[12] == "" and got[13].endswith("Read our terms")
 
 
+def test_copied_article_is_no_template(spark):
+    page = "<html><body><p>Menu {1}</p><article><p>Story {0}</p><p>Read our terms</p></article></body></html>"
+    rows = [(i, f"http://a.example/{i}", page.format("copied" if i < 20 else i, i % 2)) for i in range(32)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(20)} == {"Story copied"} and got[25] == "Story 25"
+
+
 def test_language_scores_back_off(spark):
     rows = [(i, t, None, None, None) for i, t in enumerate(["a b a b", "a b c", "b a", "", None, "z"] * 3)]
     got = score_documents(spark.createDataFrame(rows, DOCS)).collect()
