@@ -126,6 +126,11 @@ class ToxicityModel:
         return out
 
 
+def untrained() -> ToxicityModel:
+    """Rejects nothing: every text has the same score, below 0.5."""
+    return ToxicityModel(np.zeros(LETTERS**3, np.float32), -1.0, 1.0)
+
+
 STEM = 5  # symbols of the word parts whose labels choose the first suspects
 
 
@@ -191,13 +196,12 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 400, negatives: in
         seed: int = 7) -> ToxicityModel:
     """Fit on whole labelled texts held in memory.
 
-    Without texts of both labels, the model gives every text the share of
-    toxic ones.
+    Without texts of both labels nothing can be told apart, and the model is
+    ``untrained``.
     """
     toxic = np.asarray(toxic, bool)
     if not toxic.any() or toxic.all():
-        share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-        return ToxicityModel(np.zeros(LETTERS**3, np.float32), float(np.log(share / (1 - share))), 1.0)
+        return untrained()
     # Distinct words: which texts hold them, and in how many of either label.
     keys: dict[bytes, int] = {}
     held, parts = [], []
@@ -300,7 +304,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2_500, m
 
     ``per_label`` bounds the sampled texts of each label and ``most_chars``
     their length; both bound the one task that fits.  Labels other than 0 and 1
-    and texts without a label are not used.  Without any, every text scores 0.5.
+    and texts without a label are not used.  Without any, the
+    model is ``untrained``.
     """
     sample = labelled_sample(docs, labels, per_label, most_chars).select("text", "toxic")
 
@@ -310,7 +315,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 2_500, m
 
     fitted = sample.groupBy().applyInPandas(fit_sample, "weights binary, bias double, slope double").first()
     if fitted is None:
-        return ToxicityModel(np.zeros(LETTERS**3, np.float32), 0.0, 1.0)
+        return untrained()
     return ToxicityModel(np.frombuffer(fitted.weights, np.float32), fitted.bias, fitted.slope)
 
 

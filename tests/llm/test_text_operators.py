@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from drawlab.llm import language, licenses, mixing, packing, toxicity
 from drawlab.llm.extraction import extract_text, main_text, parse
 from drawlab.llm.language import BACKOFF, score_documents
@@ -98,6 +100,13 @@ def test_toxicity_learns_words_and_their_disguises():
     assert toxicity.fit(["a", "b"], np.array([0, 0])).score(pa.array(["c"]))[0] < 0.5
 
 
+@pytest.mark.parametrize("labels", [[], [(99, 1)], [(1, 1)], [(1, None), (2, 7)]])
+def test_corpus_keeps_all_documents_without_usable_labels(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, t, "s", "x", 1) for i, t in enumerate(["a clean text", "another", "", None])], DOCS)
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 4
+
+
 def test_license_places_and_suppression():
     found = licenses.scan("Under the MIT-license; under the mit license. GNU Lesser General Public License v3")
     assert (found["n_base"], found["first_word"], found["last_word"], found["base_labels"]) == (2, 0, 4, ["mit"])
