@@ -27,17 +27,25 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword that any mention has, and how the license is named, as words.
+#: Label, keyword that any of these names has, and how the license is named, as words.
 #: A name that contains another's stands before it.
 LICENSES = [
-    ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: (?:version|v) ?3)?|agpl ?v? ?3?"),
+    ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: (?:version|v) ?3)?"),
+    ("agpl-3", "agpl", r"(?:gnu )?agpl(?:(?: version| ?v)? ?3(?: 0)?)?"),
     ("lgpl-3", "lesser", r"(?:gnu )?lesser general public license (?:version|v) ?3"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license (?:version|v) ?2(?: 1)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl(?: version| ?v)? ?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: version| ?v)? ?2(?: 1)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
     ("gpl-3", "general public", r"(?:gnu )?general public license (?:version|v) ?3(?: 0)?"),
     ("gpl-2", "general public", r"(?:gnu )?general public license (?:version|v) ?2(?: 0)?"),
     ("gpl-1", "general public", r"(?:gnu )?general public license (?:version|v) ?1(?: 0)?"),
     ("gpl", "general public", r"(?:gnu )?general public license"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl(?: version| ?v)? ?3(?: 0)?"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl(?: version| ?v)? ?2(?: 0)?"),
+    ("gpl-1", "gpl", r"(?:gnu )?gpl(?: version| ?v)? ?1(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license(?: (?:version|v) ?1(?: \d)?)?"),
     ("apache-2", "apache", r"apache (?:software )?license(?: version)? v?2(?: 0)?"),
     ("apache-1.1", "apache", r"apache (?:software )?license(?: version)? v?1 1"),
@@ -48,7 +56,8 @@ LICENSES = [
     ("0bsd", "bsd", r"0bsd|zero clause bsd(?: license)?"),
     ("bsd", "bsd", r"bsd license"),
     ("mit-0", "mit", r"mit no attribution(?: license)?|mit 0"),
-    ("mit", "mit", r"mit license|expat license"),
+    ("mit", "mit", r"mit license"),
+    ("mit", "expat", r"expat license"),
     ("isc", "isc", r"isc license"),
     ("mpl-2", "mozilla", r"mozilla public license(?: (?:version|v))? ?2(?: 0)?"),
     ("mpl-1.1", "mozilla", r"mozilla public license(?: (?:version|v))? ?1 1"),
@@ -64,11 +73,13 @@ LICENSES = [
     ("boost", "boost", r"boost software license(?: (?:version|v)? ?1(?: 0)?)?"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
     ("openssl", "openssl", r"openssl license"),
-    ("python", "python", r"python software foundation license|psf license"),
+    ("python", "python", r"python software foundation license"),
+    ("python", "psf", r"psf license"),
     ("php", "php", r"php license(?: (?:version|v)? ?3 0\d?)?"),
     ("ofl", "open font", r"(?:sil )?open font license(?: (?:version|v)? ?1 1)?"),
     ("unlicense", "unlicense", r"the unlicense|unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl|do what the fuck you want to public license"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("wtfpl", "what the fuck", r"do what the fuck you want to public license"),
     ("odbl", "open data", r"open (?:data commons open )?database license"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cc-by-nc-nd", "nc nd", r"(?:cc|creative commons) by nc nd(?: \d \d)?"),
@@ -98,7 +109,7 @@ NOTICES = [
 ]
 
 #: No rule can match a text without one of these (lower-cased, as written).
-GATES = [b"licen", b"cc", b"rights", b"public", b"proprietary", b"creative", b"spdx", b"wtfpl", b"0bsd", b"clause", b"agpl", b"mit"]
+GATES = [b"licen", b"cc", b"rights", b"public", b"proprietary", b"creative", b"spdx", b"wtfpl", b"0bsd", b"clause", b"gpl", b"mit"]
 
 
 class Rule(NamedTuple):

@@ -1,5 +1,6 @@
 """Text operators against brute force on small made-up rows, odd ones included."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -115,6 +116,33 @@ def test_license_places_and_suppression():
     assert 200 < len(licenses.rules()) < 1000
 
 
+def phrases(parsed):
+    """The texts that a parsed pattern matches, with one character for each set."""
+    out = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                more = [chr(value)]
+            case "IN":
+                more = [chr(value[0][1]) if str(value[0][0]) == "LITERAL" else "1"]
+            case "BRANCH":
+                more = [x for branch in value[1] for x in phrases(branch)]
+            case "SUBPATTERN":
+                more = phrases(value[-1])
+            case "MAX_REPEAT":
+                more = [""] * (value[0] == 0) + phrases(value[2])
+        out = [a + b for a in out for b in more]
+    return out
+
+
+def test_every_license_name_passes_the_keyword_tests():
+    named = [(label, name) for label, _, name in licenses.LICENSES] + [(label, name) for label, _, _, name in licenses.NOTICES]
+    missed = [(label, x) for label, name in named for x in phrases(re._parser.parse(name)) if label not in licenses.scan(x)["labels"]]
+    assert not missed
+    short = {"AGPLv3": "agpl-3", "GPLv3": "gpl-3", "GPL-2.0-only": "gpl-2", "GNU GPL": "gpl", "LGPL": "lgpl", "LGPLv2.1+": "lgpl-2.1", "PSF license": "python"}
+    assert {x: licenses.scan(x)["labels"] for x in short} == {x: [label] for x, label in short.items()}
+
+
 def test_page_text_without_template(spark):
     page = "<nav>menu</nav><article><h1>T &amp; {0}</h1><p>One <b>bo</b>ld<br>two {0}<p>three&nbsp;4<p>Read our terms</p></article><script>'<p>'</script>"
     assert main_text(parse(page.format(1))) == "T & 1\nOne bold two 1\nthree 4\nRead our terms"
