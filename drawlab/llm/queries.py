@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from drawlab.llm.near_text import near_duplicates
 from drawlab.llm.near_vectors import near_vectors
 from drawlab.llm.nearest import top_inner_products
 from drawlab.llm.packing import pack_documents
+from drawlab.llm.subwords import encode_texts
 from drawlab.llm.toxicity import held_out, toxicity_score, train_toxicity
 from drawlab.sources.tables import load_table
 
@@ -72,3 +75,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well every document's words follow from the rest of the corpus."""
     return score_documents(load_table(spark, tables_dir, "documents"))
+
+
+def document_subwords(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Digests of every document's subword ids and of the text decoded from them."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = encode_texts(load_table(spark, tables_dir, "documents"), model_file)
+    return coded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees",
+    )
