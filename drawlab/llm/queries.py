@@ -14,6 +14,7 @@ from drawlab.llm.mixing import mix_sources, word_count
 from drawlab.llm.near_text import near_duplicates
 from drawlab.llm.near_vectors import near_vectors
 from drawlab.llm.nearest import top_inner_products
+from drawlab.llm.negatives import hard_negatives
 from drawlab.llm.packing import pack_documents
 from drawlab.llm.subwords import encode_texts
 from drawlab.llm.toxicity import held_out, toxicity_score, train_toxicity
@@ -85,3 +86,11 @@ def document_subwords(spark: SparkSession, tables_dir: str, model_file: str | No
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "agrees",
     )
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.  Every seventh row is moved to the
+    next of ten labels, so that near relatives with another label exist."""
+    rows = load_table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", moved), "vec_id % 100 = 0")
