@@ -16,6 +16,7 @@ from drawlab.llm.near_vectors import near_vectors
 from drawlab.llm.nearest import top_inner_products
 from drawlab.llm.negatives import hard_negatives
 from drawlab.llm.packing import pack_documents
+from drawlab.llm.phrases import collocations
 from drawlab.llm.subwords import encode_texts
 from drawlab.llm.toxicity import held_out, toxicity_score, train_toxicity
 from drawlab.sources.tables import load_table
@@ -94,3 +95,8 @@ def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = load_table(spark, tables_dir, "embeddings")
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(rows.withColumn("label", moved), "vec_id % 100 = 0")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words of every language."""
+    return collocations(load_table(spark, tables_dir, "documents"))
