@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from drawlab.llm.scratch import Scratch
 
-CHUNK_BYTES = 8_000_000  # of text, about; a longer text is a chunk of its own
+CHUNK_BYTES = 4_000_000  # of text, about; a longer text is a chunk of its own
 TILE = 1_024  # words on each side of a tile
 DENSE = 16  # a tile is dense if it has a pair for so many of its counters
 BREAK = "\n"  # stands between pieces; no word holds a line end
@@ -88,53 +88,68 @@ def _neighbours(phrases: np.ndarray, words: np.ndarray, size: int) -> np.ndarray
     return np.flatnonzero((phrases[: max(0, len(words) - size)] >= 0) & (words[size:] >= 0))
 
 
-def _counter(size: int):
+def _pairs(chunk: int, phrases: np.ndarray, words: np.ndarray, size: int) -> pa.Table:
+    """How often every numbered phrase is followed by every numbered word."""
+    at = _neighbours(phrases, words, size)
+    left, right, counts = count_pairs(phrases[at].astype(np.int64), words[at + size].astype(np.int64))
+    return pa.table({"chunk": np.full(len(left), chunk, np.int64), "left": left, "right": right, "n": counts.astype(np.int64)})
+
+
+def _counter(width: str):
     def count(batches):
         for batch in batches:
-            for chunk, phrases, words in zip(*(batch.column(i) for i in range(3))):
-                phrases, words = np.frombuffer(phrases.as_buffer(), np.int64), np.frombuffer(words.as_buffer(), np.int64)
-                at = _neighbours(phrases, words, size)
-                left, right, counts = count_pairs(phrases[at], words[at + size])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(left), chunk.as_py())), *map(pa.array, (left, right, counts))], ["chunk", "left", "right", "n"])
+            for chunk, words in zip(batch.column(0), batch.column(1)):
+                words = np.frombuffer(words.as_buffer(), width)
+                yield from _pairs(chunk.as_py(), words, words, 1).to_batches()
 
     return count
 
 
-def _number_words(chunk: pa.Table, numbers: pa.Table) -> pa.Table:
-    """A chunk's text as word numbers, -1 for rare words and breaks."""
-    if not chunk.num_rows:
-        return _numbered(chunk, None, None)
-    places = np.frombuffer(chunk["places"][0].as_buffer(), "<i4")
-    table = np.full(int(places.max(initial=-1)) + 1, -1, np.int64)
-    table[numbers["place"].to_numpy()] = numbers["number"].to_numpy()
-    return _numbered(chunk, table[places], table[places])
-
-
-def _numberer(size: int):
+def _number_words(width: str):
     def number(chunk: pa.Table, numbers: pa.Table) -> pa.Table:
-        """A chunk's text as numbers of phrases that are a word longer than before."""
-        if not chunk.num_rows:
-            return _numbered(chunk, None, None)
-        phrases, words = (np.frombuffer(chunk[c][0].as_buffer(), np.int64) for c in ("phrases", "words"))
-        left, right, new = (numbers[c].to_numpy() for c in ("left", "right", "number"))
-        longer = np.full(len(words), -1, np.int64)
-        at = _neighbours(phrases, words, size)
-        if len(left):
-            lefts, rights = np.unique(left), np.unique(right)
-            code = np.searchsorted(lefts, left) * len(rights) + np.searchsorted(rights, right)
-            order = np.argsort(code)
-            i, j = (np.minimum(np.searchsorted(x, y), len(x) - 1) for x, y in ((lefts, phrases[at]), (rights, words[at + size])))
-            own = np.minimum(np.searchsorted(code[order], i * len(rights) + j), len(code) - 1)
-            same = (left[order[own]] == phrases[at]) & (right[order[own]] == words[at + size])
-            longer[at[same]] = new[order[own[same]]]
-        return _numbered(chunk, longer, words)
+        """A chunk's text as word numbers, -1 for rare words and breaks."""
+        texts = []
+        for places in chunk["places"]:
+            places = np.frombuffer(places.as_buffer(), "<i4")
+            table = np.full(int(places.max(initial=-1)) + 1, -1, width)
+            table[numbers["place"].to_numpy()] = numbers["number"].to_numpy()
+            texts.append(table[places].tobytes())
+        return pa.table({"chunk": chunk["chunk"], "words": pa.array(texts, pa.binary())})
 
     return number
 
 
-def _numbered(chunk: pa.Table, phrases: np.ndarray | None, words: np.ndarray | None) -> pa.Table:
-    columns = [[] if x is None else [x.tobytes()] for x in (phrases, words)]
-    return pa.table({"chunk": chunk["chunk"], "phrases": pa.array(columns[0], pa.binary()), "words": pa.array(columns[1], pa.binary())})
+def _longer(phrases: np.ndarray, words: np.ndarray, size: int, numbers: pa.Table) -> np.ndarray:
+    """The numbers of phrases that are a word longer than before, -1 for rare ones."""
+    left, right, new = (numbers[c].to_numpy() for c in ("left", "right", "number"))
+    longer = np.full(len(words), -1, np.int64)
+    if not len(left):
+        return longer
+    at = _neighbours(phrases, words, size)
+    lefts, rights = np.unique(left), np.unique(right)
+    code = np.searchsorted(lefts, left) * len(rights) + np.searchsorted(rights, right)
+    order = np.argsort(code)
+    i, j = (np.minimum(np.searchsorted(x, y), len(x) - 1) for x, y in ((lefts, phrases[at]), (rights, words[at + size])))
+    own = order[np.minimum(np.searchsorted(code[order], i * len(rights) + j), len(code) - 1)]
+    same = (left[own] == phrases[at]) & (right[own] == words[at + size])
+    longer[at[same]] = new[own[same]]
+    return longer
+
+
+def _pair_counter(width: str, sizes: int):
+    def count(chunk: pa.Table, numbers: pa.Table) -> pa.Table:
+        """Number a chunk's phrases from their first two words on, then count the
+        longest ones with the word that follows."""
+        out = [_pairs(0, np.zeros(0, np.int64), np.zeros(0, np.int64), 1)]
+        for number, words in zip(chunk["chunk"], chunk["words"]):
+            words = np.frombuffer(words.as_buffer(), width)
+            phrases = words
+            for size in range(1, sizes):
+                phrases = _longer(phrases, words, size, numbers.filter(pc.equal(numbers["size"], size)))
+            out.append(_pairs(number.as_py(), phrases, words, sizes))
+        return pa.concat_tables(out)
+
+    return count
 
 
 def _by_frequency(items: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -151,7 +166,7 @@ def _by_frequency(items: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     return scratch.table(name, numbered.withColumn("number", number).drop("part", "start", "place"))
 
 
-_CHUNK = "chunk long, phrases binary, words binary"
+_PAIRS = "chunk long, left long, right long, n long"
 
 
 def collocations(
@@ -184,16 +199,24 @@ def collocations(
     sizes = totals.groupBy("lang").agg(F.sum("n").alias("all_words"))
     found = [_by_frequency(totals.where(F.col("n") >= least_count), scratch, "frequent-1")]
     numbers = entries.drop("n").join(found[0].selectExpr("lang", "phrase as words", "number"), ["lang", "words"]).select("chunk", "place", "number").toDF("chunk", "place", "number")
-    text = scratch.table("text-1", chunks.select("chunk", "places").groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(_number_words, _CHUNK))
+    width = "<i4" if found[0].count() < 2**31 else "<i8"
+    texts = chunks.select("chunk", "places").groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(_number_words(width), "chunk long, words binary")
+    texts, known = scratch.table("texts", texts), None
+    scratch.drop("chunks")
 
     for size in range(1, longest):
-        pairs = text.select("chunk", "phrases", "words").mapInArrow(_counter(size), "chunk long, left long, right long, n long")
+        if size == 1:
+            pairs = texts.mapInArrow(_counter(width), _PAIRS)
+        else:
+            pairs = texts.groupBy("chunk").cogroup(known.toDF(*known.columns).groupBy("chunk")).applyInArrow(_pair_counter(width, size), _PAIRS)
         pairs = scratch.table(f"pairs-{size}", pairs)
         frequent = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
         found.append(_by_frequency(frequent, scratch, f"frequent-{size + 1}"))
         if size + 1 < longest:
-            numbers = pairs.drop("n").join(found[-1].drop("n"), ["left", "right"]).select("chunk", "left", "right", "number").toDF("chunk", "left", "right", "number")
-            text = scratch.table(f"text-{size + 1}", text.groupBy("chunk").cogroup(numbers.groupBy("chunk")).applyInArrow(_numberer(size), _CHUNK))
+            numbers = pairs.drop("n").join(found[-1].drop("n"), ["left", "right"]).select("chunk", F.lit(size).alias("size"), "left", "right", "number")
+            known = scratch.table(f"known-{size}", numbers if known is None else numbers.union(known))
+        scratch.drop(f"pairs-{size}")
+    scratch.drop("texts")
     return _best(_with_parts(found), sizes, covered_percent, most)
 
 
