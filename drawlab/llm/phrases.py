@@ -250,8 +250,10 @@ def _best(phrases: list[DataFrame], sizes: DataFrame, covered_percent: int, most
     )).alias("ids"))
     covering = inside.groupBy("ids").agg(F.max("n").alias("covering"))
     kept = scored.join(covering, "ids", "left").where(F.coalesce(F.col("covering") * 100 < F.col("a") * covered_percent, F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-    return ranked.join(sizes, "lang").select(
+    # The best of each of 64 parts first: no task gets all phrases of a common language.
+    for part in (F.pmod(F.xxhash64("phrase"), F.lit(64)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        kept = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return kept.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", F.col("all_words").alias("n"), "cut.score"
     )
