@@ -26,6 +26,8 @@ from drawlab.llm.scratch import Scratch
 
 CELL = 8_192  # vectors in a cell, about, and in each side of a tile
 MOST_PIVOTS = 1_024
+CLOSEST = 1e-3  # distance that two pivots have at least
+BORDER = 1e-9  # more than rounding, of some 1e-15 divided by CLOSEST, can move a vector from a cell's border
 ROUNDING = 1e-5  # that single precision may be off by; closer pairs are decided in double precision
 
 
@@ -49,8 +51,19 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _distinct(pivots: np.ndarray) -> np.ndarray:
+    """Pivots without those that nearly coincide with an earlier one: the border
+    between two such cells would be lost in rounding."""
+    kept: list[int] = []
+    for i, pivot in enumerate(pivots):
+        if not kept or np.linalg.norm(pivots[kept] - pivot, axis=1).min() > CLOSEST:
+            kept.append(i)
+    return pivots[kept]
+
+
 def _cells(pivots: np.ndarray, radius: float):
     """Each vector's own cell, then the cells within the radius of which it lies."""
+    pivots = _distinct(pivots)
     apart = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
 
     def deal(batches):
@@ -62,7 +75,7 @@ def _cells(pivots: np.ndarray, radius: float):
             own = squares.argmin(1)
             with np.errstate(divide="ignore", invalid="ignore"):
                 beyond = (squares - squares[np.arange(len(own)), own][:, None]) / (2 * apart[own])
-            near = ~(beyond > radius + 1e-9)
+            near = ~(beyond > radius + BORDER)
             near[np.arange(len(own)), own] = True
             row, cell = np.nonzero(near)
             raw = pa.array([x.tobytes() for x in unit], pa.binary())

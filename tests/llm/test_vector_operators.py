@@ -31,6 +31,18 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert near_vectors.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_pivots_that_nearly_coincide_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CELL", 10)
+    random = np.random.default_rng(5)
+    one = random.normal(size=8)
+    points = np.vstack([one * random.uniform(0.1, 9, (40, 1)), one + random.normal(size=(40, 8)) * np.logspace(-9, -1, 40)[:, None]])
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(1) - 1
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(rows).collect()}
+    assert [got[i] for i in range(80)] == want.tolist()
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD", 60)
     monkeypatch.setattr(nearest, "LEAF", 8)
