@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlab.operators import combinations, compare, cycles, files, frequency, generate, history, hits, outcomes, staging, tickets
+from drawlab.operators import combinations, compare, cycles, delays, files, frequency, generate, history, hits, outcomes, staging, tickets
 from drawlab.operators.tickets import latest_per_game
 from drawlab.plans import imports
-from drawlab.sources import delimited, jsonout
+from drawlab.sources import delimited, jsonout, workbooks
+from drawlab.sources import workspace as ws
 from drawlab.sources.tables import load_table, read_all_draws, read_staging
 from drawlab.sources.tables import read_draws as read_one_store
-from drawlab.spec import GAMES
+from drawlab.spec import COMMON_FIELDS, GAMES
 from drawlab.streaming import jobs as streaming_jobs
 
 
@@ -35,6 +36,10 @@ def number_frequency(spark: SparkSession, tables: str) -> DataFrame:
     return frequency.number_frequency(read_all_draws(spark, tables))
 
 
+def number_delays(spark: SparkSession, tables: str) -> DataFrame:
+    return delays.number_delays(read_all_draws(spark, tables))
+
+
 def latest_draws(spark: SparkSession, tables: str) -> DataFrame:
     return latest_per_game(read_all_draws(spark, tables), "contest", 50)
 
@@ -279,8 +284,33 @@ def read_delimited(spark: SparkSession, tables: str) -> DataFrame:
     return write_delimited(spark, tables)
 
 
+def read_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows of every readable result workbook, with the fields that all games share."""
+    books = load_table(spark, tables, "workbooks")
+    frames = [workbooks.read_workbooks(books.where(F.col("game") == spec.key), spec) for spec in GAMES]
+    return _stack([df.select("game", "file_id", "source_file", "row_index", *COMMON_FIELDS) for df in frames])
+
+
+def convert_workbooks(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Write every readable result workbook as clean delimited text, one file each;
+    returns the written records."""
+    wsp, books, frames = imports.Workspace(spark, tables, root, "convert"), load_table(spark, tables, "workbooks"), []
+    for spec in GAMES:
+        out = ws.new_folder(wsp.root, f"converted-{spec.key}")
+        delimited.workbook_lines(imports.sheets(wsp, books, spec), spec).write.parquet(f"{out}/lines")
+        lines = spark.read.parquet(f"{out}/lines")
+        delimited.write_lines(lines, "file_id", f"{out}/text")
+        frames.append(lines.where("row_index > 0"))
+    return _stack(frames)
+
+
+def import_workbooks(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Every game's draw history after importing all result workbooks from their bytes."""
+    return imports.import_workbooks(imports.Workspace(spark, tables, root, "import-workbooks"), load_table(spark, tables, "workbooks"))
+
+
 COMPARE_SCHEMA = (
-    "bet_id bigint, mediaFrequencia string, "
+    "bet_id bigint, game string, mediaFrequencia string, "
     "numeros array<struct<numero:int,coluna:string,frequencia:bigint,status:string>>, "
     "sugestoes array<struct<coluna:string,numeroOriginal:int,numeroSugerido:int,frequencia:bigint,status:string>>"
 )
@@ -292,8 +322,7 @@ def export_comparisons_json(spark: SparkSession, tables: str) -> DataFrame:
     wsp = imports.Workspace(spark, tables, job="compare-json")
     out = f"{wsp.root}/comparisons"
     jsonout.write_json(compare_tickets(spark, tables), out, split_by="game")
-    back = jsonout.read_json(spark, out, COMPARE_SCHEMA)
-    return back.select("bet_id", "game", "mediaFrequencia", "numeros", "sugestoes")
+    return jsonout.read_json(spark, out, COMPARE_SCHEMA)
 
 
 # --- streams -----------------------------------------------------------------

@@ -22,12 +22,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from drawlab.functions import text
 from drawlab.operators import combinations, cycles, files, history, staging
 from drawlab.sources import workspace as ws
 from drawlab.sources.tables import load_table, read_staging, store_draws
+from drawlab.sources.workbooks import read_sheets, sheet_fields
 from drawlab.spec import GAMES, GameSpec
 
 STORE_COLUMNS = ["game", "contest", "draw_date", "balls", "location"]
@@ -98,22 +100,23 @@ class Workspace:
 
 
 def parsed_all(
-    wsp: Workspace, specs=GAMES, quarantine: bool = False, paths: dict[str, str | None] | None = None,
+    wsp: Workspace, specs=GAMES, quarantine: bool = False, issues: dict[str, Row] | None = None,
     recorded: DataFrame | None = None,
 ) -> DataFrame:
     """Typed staged rows of every game, written once to the workspace and
     read back, so the several steps that use them share one parse and start
-    from a plain scan.  ``paths`` reads one file of each game it names and
-    none of the others; the files in ``recorded`` are left out.  ``quarantine``
+    from a plain scan.  ``issues`` (listing rows by game) reads one file of each
+    game it names and none of the others; the files in ``recorded`` are left out.  ``quarantine``
     also keeps the rejected rows with their original text, which is written
     for no other purpose."""
     frames = []
     run = uuid.uuid4().hex[:8]
     for spec in specs:
         rows, source = wsp.staging(spec), f"all-{run}"
-        if paths is not None:
-            rows = rows.where(F.col("source_file") == F.lit(paths.get(spec.key)))
-            source = source_key(paths.get(spec.key) or "")
+        if issues is not None:
+            issue = issues.get(spec.key)
+            rows = rows.where(F.col("source_file") == F.lit(issue and issue.path))
+            source = issue_key(issue) if issue else "none"
         if recorded is not None:
             rows = rows.join(recorded.select("game", "source_file"), ["game", "source_file"], "left_anti")
         typed, path = staging.parse_staged_draws(rows, spec, keep_text=True), f"{wsp.root}/typed/{spec.key}-{run}"
@@ -128,9 +131,10 @@ def parsed_all(
     return stack(frames)
 
 
-def source_key(path: str) -> str:
-    """A staged file's folder name in the quarantine."""
-    return hashlib.sha1(path.encode()).hexdigest()
+def issue_key(issue: Row) -> str:
+    """A staged file's folder name in the quarantine; a file that is issued again
+    under its name is another one."""
+    return hashlib.sha1(f"{issue.path}|{issue.modified_at}".encode()).hexdigest()
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:
@@ -163,9 +167,9 @@ def merge_pending(wsp: Workspace, specs=GAMES) -> DataFrame:
     """Merge each game's pending file into its store and publish the new
     snapshots (games without a pending file keep their store).  Only the
     pending files are read and parsed."""
-    todo = pending(wsp, specs).select("game", "path")
-    paths = {r.game: r.path for r in todo.collect()}  # at most one for each game
-    merged = history.merge_file(wsp.stores(specs), parsed_all(wsp, specs, quarantine=True, paths=paths), todo)
+    todo = pending(wsp, specs)
+    issues = {r.game: r for r in todo.collect()}  # at most one for each game
+    merged = history.merge_file(wsp.stores(specs), parsed_all(wsp, specs, quarantine=True, issues=issues), todo)
     return publish_stores(wsp, merged, specs).select(*history.MERGED_COLUMNS)
 
 
@@ -183,6 +187,49 @@ def record_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
     return wsp.spark.read.parquet(path)
 
 
+def sheets(wsp: Workspace, workbooks: DataFrame, spec: GameSpec) -> DataFrame:
+    """A game's workbooks read once into the workspace; unreadable ones are logged
+    as errors and do not stop the others."""
+    path = f"{wsp.root}/sheets/{spec.key}-{uuid.uuid4().hex[:8]}"
+    read_sheets(workbooks.where(F.col("game") == spec.key), len(spec.staging_fields)).write.parquet(path)
+    rows = wsp.spark.read.parquet(path)
+    failed = rows.where("error is not null").join(workbooks.select("file_id", "path"), "file_id")
+    wsp.append("errors", failed.select(F.lit(spec.key).alias("game"), F.concat_ws(": ", "path", "error").alias("message")))
+    return rows
+
+
+def import_workbooks(wsp: Workspace, workbooks: DataFrame, specs=GAMES) -> DataFrame:
+    """Fold every result workbook of the download folder, oldest first, into the
+    store, straight from its bytes; publish the new snapshots, quarantine rejected
+    rows and record each game's newest readable workbook in the ledger, last.
+
+    Per contest the last usable row by (file time, path, file, row) wins; its
+    ``file_id`` is kept in the snapshot, null where the store's row stays.
+    """
+    listed = files.qualifying_files(wsp.listing(), specs=specs)
+    incoming, imported = [], []
+    for spec in specs:
+        own = listed.where(F.col("game") == spec.key).select("file_id", "file_name", "path", "modified_at")
+        read = sheets(wsp, workbooks.join(own.select("file_id"), "file_id", "left_semi"), spec)
+        rows = sheet_fields(read, spec).where("row_index > 0").join(own.withColumnRenamed("path", "source_file"), "file_id")
+        folder = ws.new_folder(wsp.root, f"typed-{spec.key}")
+        rows.withColumn("game", F.lit(spec.key)).write.parquet(f"{folder}/rows")
+        staging.classify_rows(wsp.spark.read.parquet(f"{folder}/rows"), spec).write.parquet(f"{folder}/typed")
+        typed = wsp.spark.read.parquet(f"{folder}/typed").where("not is_empty")
+        wsp.quarantine(typed, spec, f"workbooks-{uuid.uuid4().hex[:8]}")
+        place = text.strip_control_chars(text.normalize_text(text.ensure_text(F.col("local")))).alias("location")
+        incoming.append(typed.where("reject_reason is null").select("game", "contest", "draw_date", "balls", place, "file_id", "modified_at", "source_file", "row_index"))
+        readable = read.where("row_index = 0 and error is null").join(own, "file_id")
+        imported.append(readable.select(F.lit(spec.key).alias("game"), "file_name", "modified_at", "path", "file_id"))
+    payload = [*history.DRAW_FIELDS, "file_id"]
+    last = F.max_by(F.struct(*payload), F.struct("modified_at", "source_file", "file_id", "row_index"))
+    winners = stack(incoming).groupBy("game", "contest").agg(last.alias("w")).select("game", "contest", "w.*")
+    merged = publish_stores(wsp, history.merge_into_store(wsp.stores(specs), winners, marks=("file_id",)), specs)
+    newest = stack(imported).groupBy("game").agg(F.max(F.struct("modified_at", "path", "file_id", "file_name")).alias("f"))
+    wsp.ledger_table.publish(files.record_imports(wsp.ledger(), newest.select("game", "f.file_name", "f.modified_at")))
+    return merged.select("game", "contest", "draw_date", "balls", "location", "file_id", "status")
+
+
 def stage_pending_file(wsp: Workspace, specs=GAMES) -> DataFrame:
     """Replace each game's working staging table with its pending file's
     rows (exact copies kept); a game without a pending file stages nothing."""
@@ -263,7 +310,7 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
         try:
             rows = wsp.staging(spec).where(F.col("source_file") == cand.path)
             staged_rows = rows.count()
-            parsed = parsed_all(wsp, [spec], quarantine=True, paths={spec.key: cand.path})
+            parsed = parsed_all(wsp, [spec], quarantine=True, issues={spec.key: cand})
             lag = wsp.statistics_lag(spec)
             merged = history.merge_file(
                 store_before,

@@ -1,5 +1,5 @@
-"""Pipe-delimited result text: export one file per staged file, and load
-such files back by position.
+"""Pipe-delimited result text: one file for each result file, and loading such
+files back by position.
 
 Dialect: UTF-8, '|' separated, one header row, a field holding '|', a double
 quote, CR or LF is quoted with inner quotes doubled, no other field is
@@ -8,64 +8,104 @@ quoted, null and empty are written as nothing, backslash is literal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from drawlab.functions import text
+from drawlab.sources.workbooks import sheet_fields
+from drawlab.sources.workspace import list_dirs
 from drawlab.spec import GameSpec
 
-_DIALECT = {
-    "sep": "|",
-    "quote": '"',
-    "escape": '"',
-    "header": "true",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
-
-# One record: quoted fields (which may hold separators, doubled quotes and
-# line breaks) or runs of plain characters, up to the end of the line.
-# Possessive quantifiers over runs keep Java's regex recursion shallow.
-_RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
+_READ_OPTIONS = {"sep": "|", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": "", "mode": "PERMISSIVE"}
+
+
+def record(fields: list[Column]) -> Column:
+    """One record of the dialect, without its line end."""
+    written = []
+    for field in fields:
+        value = F.coalesce(field, F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        written.append(F.when(value.rlike('[|"\r\n]'), quoted).otherwise(value))
+    return F.concat_ws("|", *written)
+
+
+def header(spec: GameSpec) -> str:
+    return "|".join(spec.staging_fields)
+
+
+def write_lines(lines: DataFrame, key: str, out_dir: str) -> None:
+    """Write ``(key, row_index, line)`` as it is, in the order of ``row_index``: one
+    folder with one file for each ``key``.  A repeated task writes its files anew, and
+    only one attempt's files are kept."""
+    together = lines.repartition(key).sortWithinPartitions(key, "row_index")
+    together.select(key, "line").write.partitionBy(key).option("lineSep", "\n").mode("errorifexists").text(out_dir)
 
 
 def write_delimited(staging: DataFrame, spec: GameSpec, out_dir: str) -> None:
     """Write one delimited file per staged file under
     ``out_dir/source_file=<path>/``: the header, then one line per distinct
     row_index in ascending order."""
-    rows = staging.dropDuplicates(["source_file", "row_index"])
-    (
-        rows.repartition("source_file")
-        .sortWithinPartitions("source_file", "row_index")
-        .select("source_file", *spec.staging_fields)
-        .write.partitionBy("source_file")
-        .options(**_DIALECT)
-        .mode("errorifexists")
-        .csv(out_dir)
+    rows = staging.dropDuplicates(["source_file", "row_index"]).select("source_file", "row_index", record([F.col(f) for f in spec.staging_fields]).alias("line"))
+    first = F.lit(-(2**63)).cast("long")
+    write_lines(rows.union(staging.select("source_file").distinct().select("source_file", first, F.lit(header(spec)))), "source_file", out_dir)
+
+
+def workbook_lines(sheets: DataFrame, spec: GameSpec) -> DataFrame:
+    """Sheets as read by ``read_sheets`` in clean delimited text: ``file_id, row_index,
+    line``, the header as row 0.
+
+    Place and note become single-line text, never null; delete characters and
+    controls other than tab and line ends are taken out of every field.
+    """
+    clean = [text.normalize_text(text.ensure_text(F.col(f))) if f in ("local", "obs") else F.col(f) for f in spec.staging_fields]
+    fields = [F.regexp_replace(c, r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]", "") for c in clean]
+    line = F.when(F.col("row_index") == 0, F.lit(header(spec))).otherwise(record(fields))
+    return sheet_fields(sheets, spec).select("file_id", "row_index", line.alias("line"))
+
+
+def read_records(spark: SparkSession, path: str, key: str = "source_file") -> DataFrame:
+    """Cut the delimited files under ``path/<key>=<value>/`` into records:
+    ``<key>, number`` (0 for the header), ``record``.
+
+    Files of any size are read in pieces.  A line starts a record if an even number
+    of quotes stands before it in its file; each piece counts its quotes, and, for
+    either case, the records that start in it, so that all pieces then know
+    where they stand.  Only the lines of one record ever come together.
+    """
+    if not any(folder.startswith(f"{key}=") for folder in list_dirs(spark, path)):
+        return spark.createDataFrame([], f"`{key}` string, number bigint, record string")
+    lines = spark.read.schema(f"value string, `{key}` string").option("lineSep", "\n").text(path).select(
+        F.col(key).alias("key"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("at"), "value", (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+    )
+    inside = Window.partitionBy("file", "piece").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    odd_before = (F.sum("quotes").over(inside) - F.col("quotes")) % 2
+    lines = lines.withColumn("odd", odd_before.cast("int"))
+    pieces = lines.groupBy("file", "piece").agg(
+        (F.sum("quotes") % 2).alias("odd_quotes"), F.count_if(F.col("odd") == 0).alias("starts_0"), F.count_if(F.col("odd") == 1).alias("starts_1")
     )
+    before = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("open", (F.coalesce(F.sum("odd_quotes").over(before), F.lit(0)) % 2).cast("int"))
+    starts = F.when(F.col("open") == 0, F.col("starts_0")).otherwise(F.col("starts_1"))
+    pieces = pieces.withColumn("starts", starts).withColumn("earlier", F.coalesce(F.sum("starts").over(before), F.lit(0)))
+    placed = lines.join(pieces.select("file", "piece", "open", "earlier"), ["file", "piece"])
+    begins = (F.col("odd") == F.col("open")).cast("int")
+    placed = placed.withColumn("number", F.col("earlier") + F.sum(begins).over(inside) - 1)
+    parts = F.array_sort(F.collect_list(F.struct("piece", "at", "value")))
+    records = placed.groupBy("key", "file", "number").agg(parts.alias("parts"))
+    return records.select(F.col("key").alias(key), "number", F.array_join(F.col("parts.value"), "\n").alias("record"))
 
 
 def read_delimited(spark: SparkSession, path: str, spec: GameSpec, skip_rows: int = 1) -> DataFrame:
     """Load delimited files by position into the game's staging fields.
 
-    Each file is read whole (a result file is one task's worth), cut into
-    records with a quote-aware pattern and parsed with ``from_csv``; the
-    first ``skip_rows`` lines are skipped and ``row_index`` is the record
+    The first ``skip_rows`` records are skipped and ``row_index`` is the record
     number after the header line.  Surplus trailing fields are dropped and
-    missing or empty ones are null.
+    missing or empty ones are null.  A last line without a line end counts.
     """
-    files = spark.read.text(path, wholetext=True)
     schema = ", ".join(f"`{f}` string" for f in spec.staging_fields)
-    records = files.select("source_file", F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 1)).alias("pos", "record"))
-    options = {k: v for k, v in _DIALECT.items() if k in ("sep", "quote", "escape", "nullValue", "emptyValue")}
-    options["mode"] = "PERMISSIVE"
-    parsed = records.where(F.col("pos") >= skip_rows).select(
-        F.lit(spec.key).alias("game"),
-        "source_file",
-        F.col("pos").cast("bigint").alias("row_index"),
-        F.from_csv("record", schema, options).alias("r"),
+    parsed = read_records(spark, path).where(F.col("number") >= skip_rows).select(
+        F.lit(spec.key).alias("game"), "source_file", F.col("number").cast("bigint").alias("row_index"),
+        F.from_csv("record", schema, _READ_OPTIONS).alias("r"),
     )
     return parsed.select("game", "source_file", "row_index", *[F.col(f"r.`{f}`").alias(f) for f in spec.staging_fields])

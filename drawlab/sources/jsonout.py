@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_json(df: DataFrame, path: str, split_by: str | None = None) -> None:
     """Write one UTF-8 JSON object per row (arrays keep their order, an
-    empty array is written as []), optionally split into folders by a
-    column."""
-    writer = df.write.mode("errorifexists").option("encoding", "UTF-8")
-    if split_by:
-        writer = writer.partitionBy(split_by)
-    writer.json(path)
+    empty array is written as []), optionally split into folders
+    ``by_<column>=<value>``; the column stays in the documents as well."""
+    folders = [f"by_{split_by}"] if split_by else []
+    for folder in folders:
+        df = df.withColumn(folder, F.col(split_by))
+    df.write.partitionBy(*folders).mode("errorifexists").option("encoding", "UTF-8").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines back with an explicit schema (no inference)."""
-    return spark.read.schema(schema).json(path)
+    documents = spark.read.schema(schema).json(path)
+    return documents.drop(*[c for c in documents.columns if c.startswith("by_")])

@@ -30,6 +30,11 @@ def new_workspace(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/drawlab/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def new_folder(root: str, name: str) -> str:
+    """A fresh folder for one run's files in a lasting workspace."""
+    return f"{root}/{name}/{uuid.uuid4().hex[:8]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
