@@ -3,8 +3,8 @@
 Plan shape: number sets are 8-byte masks.  Draws are gathered into blocks of
 about ``DRAWS_PER_BLOCK`` masks and tickets into chunks of at most
 ``TICKETS_PER_CHUNK``, both on executors.  Every chunk meets every block of
-its game in a plain equi-join, so Spark broadcasts the blocks while they are
-below its size threshold and shuffles them beyond it.  Each joined row is one
+its game in a plain equi-join on game and block, so Spark broadcasts the blocks
+while they are below its size threshold, and beyond it no task gets a whole game.  Each joined row is one
 fixed-size tile: numpy ANDs and counts the bits of its pairs, and only
 histograms leave the task.  No ticket-draw pair ever becomes a row, and no
 step holds more than a few tiles however long the history is.
@@ -51,13 +51,14 @@ def ticket_chunks(tickets: DataFrame, size: int) -> DataFrame:
     return tickets.mapInPandas(chunks, "game string, bets array<bigint>, tickets array<bigint>")
 
 
-def draw_blocks(draws: DataFrame, size: int, specs=GAMES) -> DataFrame:
-    """The number masks of each game's draws, about ``size`` in a row."""
+def draw_blocks(draws: DataFrame, size: int, specs=GAMES) -> tuple[DataFrame, int]:
+    """The number masks of each game's draws, about ``size`` in a row, numbered by
+    ``block``; and how many numbers there are."""
     pool = per_game(F.col("game"), "pool", specs)
     mask = F.aggregate("balls", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(bit_of(x, pool)))
     n_blocks = max(1, -(-draws.count() // size))
     block = F.pmod(F.xxhash64("contest", "balls"), F.lit(n_blocks)).alias("block")
-    return draws.groupBy("game", block).agg(F.collect_list(mask).alias("draws")).select("game", "draws")
+    return draws.groupBy("game", block).agg(F.collect_list(mask).alias("draws")), n_blocks
 
 
 def _histograms(tickets: np.ndarray, draws: np.ndarray, n: int) -> np.ndarray:
@@ -69,7 +70,9 @@ def _histograms(tickets: np.ndarray, draws: np.ndarray, n: int) -> np.ndarray:
 
 def _tiles(bets: DataFrame, draws: DataFrame, specs, tickets_per_chunk: int, draws_per_block: int) -> DataFrame:
     chunks = ticket_chunks(ticket_masks(bets, specs), tickets_per_chunk)
-    return chunks.join(draw_blocks(draws, draws_per_block, specs), "game")
+    blocks, n_blocks = draw_blocks(draws, draws_per_block, specs)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block")
+    return chunks.select("*", every).join(blocks, ["game", "block"])
 
 
 def score_tickets(
