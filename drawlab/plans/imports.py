@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +49,10 @@ class Workspace:
 
     def store(self, spec: GameSpec) -> DataFrame:
         """The last published store snapshot, else the input store table."""
-        base = store_draws(load_table(self.spark, self.tables, spec.draws_table), spec)
-        published = self.store_table(spec).read()
-        return base if published is None else published.select(*STORE_COLUMNS)
+        return self.store_table(spec).read(self.first_store(spec)).select(*STORE_COLUMNS)
+
+    def first_store(self, spec: GameSpec) -> DataFrame:
+        return store_draws(load_table(self.spark, self.tables, spec.draws_table), spec)
 
     def stores(self, specs=GAMES) -> DataFrame:
         return stack([self.store(spec) for spec in specs])
@@ -60,8 +62,14 @@ class Workspace:
         return ws.VersionedTable(self.spark, f"{self.root}/ledger")
 
     def ledger(self) -> DataFrame:
-        base = load_table(self.spark, self.tables, "import_ledger").select("game", "file_name", "modified_at")
-        return self.ledger_table.read(base)
+        return self.ledger_table.read(self.first_ledger())
+
+    def first_ledger(self) -> DataFrame:
+        return load_table(self.spark, self.tables, "import_ledger").select("game", "file_name", "modified_at")
+
+    def record(self, imported: DataFrame) -> str:
+        """Publish the ledger with the files just imported."""
+        return self.ledger_table.update(lambda ledger: files.record_imports(ledger, imported), self.first_ledger())
 
     def listing(self) -> DataFrame:
         return load_table(self.spark, self.tables, "draw_files")
@@ -144,19 +152,27 @@ def stack(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def publish_stores(wsp: Workspace, merged: DataFrame, specs=GAMES) -> DataFrame:
-    """Publish one store snapshot per game from a merged history; returns the
-    merged rows (with status) read back from the snapshots."""
-    paths = [wsp.store_table(spec).publish(merged.where(F.col("game") == spec.key)) for spec in specs]
-    return stack([wsp.spark.read.parquet(path) for path in paths])
+def update_stores(wsp: Workspace, fold: Callable[[DataFrame, GameSpec], DataFrame], specs=GAMES) -> DataFrame:
+    """Publish a store snapshot per game that ``fold`` makes from the last one, made
+    again if another importer published first, so that neither loses a draw; returns
+    the merged rows (with status) read back from the snapshots."""
+    frames = []
+    for spec in specs:
+        path = wsp.store_table(spec).update(lambda store: fold(store.select(*STORE_COLUMNS), spec), wsp.first_store(spec))
+        frames.append(wsp.spark.read.parquet(path))
+    return stack(frames)
+
+
+def of_game(df: DataFrame, spec: GameSpec) -> DataFrame:
+    return df.where(F.col("game") == spec.key)
 
 
 def import_all_files(wsp: Workspace, specs=GAMES) -> DataFrame:
     """Fold every staged file, oldest first, into the store; publish the new
     snapshots and quarantine rejected rows."""
-    store = wsp.stores(specs)
-    merged = history.fold_files(store, parsed_all(wsp, specs, quarantine=True), files.file_order(wsp.listing()))
-    return publish_stores(wsp, merged, specs).select(*history.MERGED_COLUMNS)
+    parsed, order = parsed_all(wsp, specs, quarantine=True), files.file_order(wsp.listing())
+    merged = update_stores(wsp, lambda store, spec: history.fold_files(store, of_game(parsed, spec), order), specs)
+    return merged.select(*history.MERGED_COLUMNS)
 
 
 def pending(wsp: Workspace, specs=GAMES) -> DataFrame:
@@ -169,8 +185,9 @@ def merge_pending(wsp: Workspace, specs=GAMES) -> DataFrame:
     pending files are read and parsed."""
     todo = pending(wsp, specs)
     issues = {r.game: r for r in todo.collect()}  # at most one for each game
-    merged = history.merge_file(wsp.stores(specs), parsed_all(wsp, specs, quarantine=True, issues=issues), todo)
-    return publish_stores(wsp, merged, specs).select(*history.MERGED_COLUMNS)
+    parsed = parsed_all(wsp, specs, quarantine=True, issues=issues)
+    merged = update_stores(wsp, lambda store, spec: history.merge_file(store, of_game(parsed, spec), todo), specs)
+    return merged.select(*history.MERGED_COLUMNS)
 
 
 def record_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
@@ -180,8 +197,7 @@ def record_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
     try:
         todo.count()
         merge_pending(wsp, specs)
-        ledger = files.record_imports(wsp.ledger(), todo)
-        path = wsp.ledger_table.publish(ledger)
+        path = wsp.record(todo)
     finally:
         todo.unpersist()
     return wsp.spark.read.parquet(path)
@@ -224,9 +240,9 @@ def import_workbooks(wsp: Workspace, workbooks: DataFrame, specs=GAMES) -> DataF
     payload = [*history.DRAW_FIELDS, "file_id"]
     last = F.max_by(F.struct(*payload), F.struct("modified_at", "source_file", "file_id", "row_index"))
     winners = stack(incoming).groupBy("game", "contest").agg(last.alias("w")).select("game", "contest", "w.*")
-    merged = publish_stores(wsp, history.merge_into_store(wsp.stores(specs), winners, marks=("file_id",)), specs)
+    merged = update_stores(wsp, lambda store, spec: history.merge_into_store(store, of_game(winners, spec), marks=("file_id",)), specs)
     newest = stack(imported).groupBy("game").agg(F.max(F.struct("modified_at", "path", "file_id", "file_name")).alias("f"))
-    wsp.ledger_table.publish(files.record_imports(wsp.ledger(), newest.select("game", "f.file_name", "f.modified_at")))
+    wsp.record(newest.select("game", "f.file_name", "f.modified_at"))
     return merged.select("game", "contest", "draw_date", "balls", "location", "file_id", "status")
 
 
@@ -258,11 +274,12 @@ def replay_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
     """Apply every staged file in turn and report what each changed.
 
     A workspace remembers the files it has replayed and the store after them:
-    a later run reads only the others and goes on from there.  The report is
-    published last and names its store, so a stopped run leaves no half step.
+    a later run reads only the others and goes on from there.  A file that comes
+    late changes no contest that a newer file has set.  The report is published
+    last and names its store, so a stopped run leaves no half step.
     """
     record = ws.VersionedTable(wsp.spark, f"{wsp.root}/replay")
-    done, store = record.read(), wsp.stores(specs)
+    done, store = record.read(), wsp.stores(specs).withColumn("set_by", F.lit(None).cast(history.ORDER_KEY))
     staged = stack([wsp.staging(s).select("game", "source_file") for s in specs]).distinct()
     if done is not None:
         staged = staged.join(done, ["game", "source_file"], "left_anti")
@@ -270,7 +287,8 @@ def replay_imports(wsp: Workspace, specs=GAMES) -> DataFrame:
             return done.drop("store")
         store = wsp.spark.read.parquet(done.agg(F.max_by("store", "seq")).first()[0]) if not done.isEmpty() else store
     order, parsed = files.file_order(wsp.listing()), parsed_all(wsp, specs, recorded=done)
-    after = ws.VersionedTable(wsp.spark, f"{wsp.root}/replayed").publish(history.fold_files(store, parsed, order))
+    merged, parsed = history.fold_late_files(store, parsed, order)
+    after = ws.VersionedTable(wsp.spark, f"{wsp.root}/replayed").publish(merged)
     report = history.replay_files(store, parsed, order, staged).withColumn("store", F.lit(after))
     if done is not None:
         last = done.groupBy("game").agg(F.max("seq").alias("last"))
@@ -312,18 +330,20 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
             staged_rows = rows.count()
             parsed = parsed_all(wsp, [spec], quarantine=True, issues={spec.key: cand})
             lag = wsp.statistics_lag(spec)
-            merged = history.merge_file(
-                store_before,
-                parsed,
-                spark.createDataFrame([(spec.key, cand.path)], "game string, path string"),
-            )
-            snapshot = publish_stores(wsp, merged, [spec])
+            chosen = spark.createDataFrame([(spec.key, cand.path)], "game string, path string")
+            before = []  # the store that the published one was made from is the last
+
+            def merge(store: DataFrame, spec: GameSpec) -> DataFrame:
+                before.append(store)
+                return history.merge_file(store, parsed, chosen)
+
+            snapshot = update_stores(wsp, merge, [spec])
             new_store = snapshot.select(*STORE_COLUMNS)
             if lag or snapshot.where(F.col("status") != "unchanged").limit(1).count() > 0:
                 if lag or not combination_table(wsp, spec).versions():
                     refresh_combination_table_for(wsp, new_store, spec)
                 else:
-                    update_combination_table_for(wsp, store_before, new_store, spec)
+                    update_combination_table_for(wsp, before[-1], new_store, spec)
                 refresh_cycle_table_for(wsp, new_store, spec)
             wsp.statistics_are_current(spec)
             imported.append((spec.key, cand.file_name, cand.modified_at))
@@ -333,7 +353,7 @@ def refresh_draw_history(wsp: Workspace, specs=GAMES) -> DataFrame:
             wsp.append("errors", spark.createDataFrame([(spec.key, str(exc))], "game string, message string"))
     if imported:
         done = spark.createDataFrame(imported, "game string, file_name string, modified_at timestamp_ntz")
-        wsp.ledger_table.publish(files.record_imports(wsp.ledger(), done))
+        wsp.record(done)
     report = spark.createDataFrame(results, AUDIT_SCHEMA)
     return wsp.audit(report)
 

@@ -3,16 +3,18 @@
 Jobs never write next to their inputs.  Tables they own live under
 ``<spark.checkpoint.dir>/drawlab/...``; the folder is read from the session
 and must be shared by every executor (HDFS, object store or a network
-mount).  Versioned tables are written to a new ``v=<n>`` folder and count as
-published once Spark's ``_SUCCESS`` marker is there, so a reader never sees a
-half-written snapshot and a writer never overwrites what it reads.
+mount).  Versioned tables are published as a new ``v=<n>`` folder in one step, so a
+reader never sees a half-written snapshot, a writer never overwrites what it
+reads, and of two writers only one gets the next number.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -63,6 +65,25 @@ def write_text(spark: SparkSession, path: str, body: str) -> None:
         out.close()
 
 
+def _rename_once(spark: SparkSession, source: str, dest: str) -> bool:
+    """Rename a folder unless the new name is taken."""
+    jvm = spark.sparkContext._jvm
+    source, dest = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(dest)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(source, dest, options)
+    except Py4JJavaError as failed:
+        if "FileAlreadyExistsException" in str(failed.java_exception):
+            return False
+        raise
+    return True
+
+
+class SnapshotTaken(Exception):
+    """Another writer has published the snapshot that was to be written."""
+
+
 class VersionedTable:
     """A Parquet table published as immutable numbered snapshots."""
 
@@ -86,17 +107,33 @@ class VersionedTable:
         latest = self.latest_path()
         return self.spark.read.parquet(latest) if latest else default
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def publish(self, df: DataFrame, partition_by: list[str] | None = None, after: int | None = None) -> str:
         """Write ``df`` as the next snapshot; the previous one stays intact.
 
-        A snapshot left unpublished by a failed run keeps its number, so the
-        retry writes a new folder instead of reusing a partial one.
+        The snapshot is written aside and then renamed to its number, which only one
+        writer can do.  If ``df`` was made from snapshot ``after`` (0: from none), it can
+        only be the one that follows, and SnapshotTaken is raised if another writer was
+        first.  The file system must rename folders in one step.
         """
-        taken = [int(n[2:]) for n in list_dirs(self.spark, self.path) if n.startswith("v=") and n[2:].isdigit()]
-        nxt = max(taken) + 1 if taken else 1
-        dest = f"{self.path}/v={nxt:06d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(dest)
-        return dest
+        aside = f"{self.path}/_written/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(*(partition_by or [])).parquet(aside)
+        while True:
+            number = (self.versions() or [0])[-1] if after is None else after
+            dest = f"{self.path}/v={number + 1:06d}"
+            if _rename_once(self.spark, aside, dest):
+                return dest
+            if after is not None:
+                fs, written = _fs(self.spark, aside)
+                fs.delete(written, True)
+                raise SnapshotTaken(dest)
+
+    def update(self, change: Callable[[DataFrame | None], DataFrame], default: DataFrame | None = None) -> str:
+        """Publish ``change`` of the last snapshot (``default`` if there is none), made
+        again from the newer one whenever another writer was first."""
+        while True:
+            base = (self.versions() or [0])[-1]
+            current = self.spark.read.parquet(f"{self.path}/v={base:06d}") if base else default
+            try:
+                return self.publish(change(current), after=base)
+            except SnapshotTaken:
+                continue

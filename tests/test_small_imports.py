@@ -110,3 +110,46 @@ def test_streamed_import_in_mixed_order_equals_the_import_of_all_files(spark, ta
     for rows in (STAGED[:2], STAGED[2:4], STAGED[4:]):  # older rows arrive late, the last ones again
         write_tables(spark, tables, rows, "append")
     assert sorted(map(str, streaming.stream_import_staged_rows(spark, tables, root).collect())) == expected
+
+
+def test_two_importers_lose_no_draw(spark, tables):
+    wsp = _workspace(spark, tables)
+    table, started = wsp.store_table(SIX), []
+
+    def fold(store, spec):
+        if not started:  # another importer publishes while this one is at work
+            started.append(1)
+            other = store.limit(1).withColumn("contest", F.lit(77).cast("bigint"))
+            table.publish(store.unionByName(other))
+        return store.unionByName(store.limit(1).withColumn("contest", F.lit(78).cast("bigint")))
+
+    merged = imports.update_stores(wsp, fold, [SIX])
+    assert {r.contest for r in merged.collect()} == {1, 2, 77, 78} and table.versions() == [1, 2]
+
+
+def test_a_late_older_file_changes_no_newer_result(spark, tables):
+    once = {r.contest: r.balls for r in imports.import_all_files(_workspace(spark, tables), [SIX]).collect()}
+    folder = f"{tables}/six_staging.parquet"
+    everything = spark.read.parquet(folder).collect()
+    schema = spark.read.parquet(folder).schema
+    wsp = _workspace(spark, tables)
+    spark.createDataFrame([r for r in everything if r.source_file == NEW], schema).write.mode("overwrite").parquet(folder)
+    imports.replay_imports(wsp, [SIX])
+    spark.createDataFrame(everything, schema).write.mode("overwrite").parquet(folder)
+    report = {r.source_file: (r.seq, r.inserted, r.changed, r.unchanged) for r in imports.replay_imports(wsp, [SIX]).collect()}
+    assert report[OLD] == (2, 0, 0, 1)
+    replayed = spark.read.parquet(f"{wsp.root}/replayed/v=000002")
+    assert {r.contest: r.balls for r in replayed.collect()} == once
+
+
+def test_a_file_issued_again_is_quarantined_again(spark, tables):
+    wsp = _workspace(spark, tables)
+    imports.merge_pending(wsp, [SIX])
+    first = spark.read.parquet(f"{wsp.root}/quarantine/six").count()
+    later = dt.datetime(2021, 1, 1)
+    listing = spark.read.parquet(f"{tables}/draw_files.parquet").collect()
+    schema = spark.read.parquet(f"{tables}/draw_files.parquet").schema
+    again = [r if r.path != NEW else (*r[:4], later) for r in listing]
+    spark.createDataFrame(again, schema).write.mode("overwrite").parquet(f"{tables}/draw_files.parquet")
+    imports.merge_pending(wsp, [SIX])
+    assert spark.read.parquet(f"{wsp.root}/quarantine/six").count() == 2 * first > 0
