@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -55,6 +56,9 @@ _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?tr
 _MODULUS, _STEP = (1 << 61) - 1, 1_000_003
 
 
+_BESIDE = re.compile("(with|has|no)[_-]")
+
+
 class Element(NamedTuple):
     tag: str
     attributes: str
@@ -147,8 +151,20 @@ def parse(page: str) -> Page:
     return Page(pieces, blocks, done)
 
 
-def _names(attributes: str) -> set[str]:
-    return {w for m in _NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
+def _names(attributes: str, whole: bool = False) -> set[str]:
+    """Class names and ids, cut into their parts unless ``whole``.  A name that only
+    says what else is on the page, such as with-sidebar, is left out."""
+    names = {w for m in _NAMES.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+    return names if whole else {part for name in names if not _BESIDE.match(name) for part in re.split("[_-]+", name)}
+
+
+def _visible(page: Page) -> list[int]:
+    """Up to each piece, how many characters of text there are outside of scripts and the like."""
+    lengths = [0 if p.isspace() else len(p) for p in page.pieces]
+    for e in page.elements:
+        if e.tag in RAW:
+            lengths[e.begin : e.end] = [0] * (e.end - e.begin)
+    return [0, *accumulate(lengths)]
 
 
 def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
@@ -156,17 +172,21 @@ def main_text(page: Page, template: frozenset[int] = frozenset()) -> str:
     size = len(page.pieces)
     kept, inside = bytearray(b"\1") * size, bytearray(size)
     hashes = page.hashes() if template else None
+    visible: list[int] = []
     articles = [e for e in page.elements if e.tag in MAIN and not _names(e.attributes) & COMMENT_NAMES]
     for number, e in enumerate(page.elements):
         if e.begin == e.end:
             continue
         junk = e.tag in JUNK or hashes is not None and hashes[number] != 0 and hashes[number] in template
         if not junk and e.attributes and e.tag not in ("html", "body"):
-            names = _names(e.attributes)
+            names = _names(e.attributes, whole=e.tag == "p")
             junk = bool(names & COMMENT_NAMES) if e.tag in MAIN else bool(names & JUNK_NAMES)
             junk = junk and not any(e.begin <= a.begin and a.end <= e.end for a in articles if a is not e) or bool(_HIDDEN.search(e.attributes))
         if not junk and e.tag == "header":
             junk = not any(a.begin <= e.begin and e.end <= a.end for a in articles)
+        if e.tag == "form":  # some pages are one form
+            visible = visible or _visible(page)
+            junk = junk and 2 * (visible[e.end] - visible[e.begin]) <= visible[-1]
         if junk:
             kept[e.begin : e.end] = bytes(e.end - e.begin)
     for a in articles:
