@@ -23,7 +23,7 @@ from drawlab.llm.scratch import Scratch
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 4096  # hash ranges in which a cell's sizes are summed before single documents are looked at
 FILLS = 3  # documents that may fill a cell's last gap
-MOST_PATTERNS = 10_000
+MOST_PATTERNS = 100_000  # combinations of sources; each takes about 1 kB where the job is started
 
 
 def word_count(text: Column) -> Column:

@@ -66,6 +66,14 @@ def test_shares_stop_at_the_cap_and_flow_moves_words_between_sources():
     assert mixing.route([10, 10], [[0], [0]], [25], 3) in ([{0: 15}, {0: 10}], [{0: 10}, {0: 15}])
 
 
+def test_many_sources_are_mixed(spark):
+    docs = spark.range(40_000).selectExpr("id as doc_id", "repeat('w ', cast(1 + id % 5 as int)) as text", "concat('s', id % 20000) as source")
+    mixed = mixing.mix_sources(docs, F.array("source"), lambda s: [1.0 + i % 3 for i in range(len(s))]).select("doc_id", "mix.*")
+    total = mixed.agg(F.count("*"), F.sum("size"), F.sum("taken"), F.max("uses"), F.countDistinct("source")).first()
+    assert total[0] == 40_000 and total[3] <= 3 and total[4] == 20_000
+    assert abs(total[2] - total[1]) < 0.1 * total[1]
+
+
 def test_mix_meets_targets_with_whole_documents(spark):
     random = np.random.default_rng(2)
     rows = [(i, " ".join("w" * (1 + i % 3) for _ in range(int(random.integers(0, 60)))), ["a", "b", None][int(i % 7 > 3) + int(i % 7 > 5)], "x", 1) for i in range(600)]
