@@ -82,7 +82,9 @@ def test_any_number_of_values_outside_the_pool(spark, monkeypatch):
     draws = _draws(spark, [(i, [1, 2, 3, 4, 5, 1000 + i // 2 if i < 40 else 6]) for i in range(41)])
     bets = _bets(spark, [[1, 2, 3, 4, 5, 1003], [1, 2, 3, 4, 5, 6], [1003, 2, 3, 4, 5, 1], [1, 2, 3, 4, 5, 6]])
     few = sorted(compare.rated_items(bets, draws).collect())
+    means = sorted(compare.ticket_mean(bets, draws).collect())
     monkeypatch.setattr(compare, "VALUES_INLINED", 5)
+    assert sorted(compare.ticket_mean(bets, draws).collect()) == means
     lookup = compare.position_lookup(draws)
     assert lookup["six"]["rest"] is not None and not lookup["six"]["other"]
     assert sorted(compare.rated_items(bets, draws, lookup=lookup).collect()) == few
