@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawlab.operators import combinations, compare, cycles, delays, files, frequency, generate, history, hits, outcomes, staging, tickets
+from drawlab.operators import combinations, compare, cycles, delays, files, frequency, generate, history, hits, outcomes, revisions, staging, tickets
 from drawlab.operators.tickets import latest_per_game
 from drawlab.plans import imports
 from drawlab.sources import delimited, jsonout, workbooks
@@ -147,6 +147,21 @@ def prize_tiers(spark: SparkSession, tables: str) -> DataFrame:
     return _stack(frames)
 
 
+def result_versions(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """How each contest's published date, balls and prizes were revised between files.
+    The typed rows are written once, so that the comparison starts from a plain scan."""
+    wsp = imports.Workspace(spark, tables, root, "versions")
+    order, frames = files.file_order(wsp.listing()), []
+    for spec, df in _staging(spark, tables):
+        path = ws.new_folder(wsp.root, f"typed-{spec.key}")
+        prizes = [f"{field}{h}" for h in spec.prize_tiers for field in ("g", "rt")]
+        typed = staging.parse_staged_draws(df, spec, keep_text=True)
+        typed.select(*staging.PARSED_COLUMNS, *prizes).write.parquet(path)
+        results = revisions.file_results(spark.read.parquet(path), order, spec)
+        frames.append(revisions.result_versions(results, spec))
+    return _stack(frames)
+
+
 # --- draw store ------------------------------------------------------------
 
 
@@ -240,6 +255,11 @@ def hit_distribution(spark: SparkSession, tables: str) -> DataFrame:
     return hits.hit_distribution(_bets(spark, tables), read_all_draws(spark, tables))
 
 
+def rate_ticket_combinations(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the numbers of every stored ticket have been drawn together."""
+    return hits.rate_ticket_combinations(_bets(spark, tables), read_all_draws(spark, tables))
+
+
 def settle_tickets(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """What every stored ticket won in its draw, once all staged files are imported."""
     wsp = imports.Workspace(spark, tables, root, "settle")
@@ -251,6 +271,11 @@ def backtest_suggestions(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes.backtest_suggestions(_bets(spark, tables), read_all_draws(spark, tables))
 
 
+def backtest_generator(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether generated tickets hit more in later draws than random ones would."""
+    return outcomes.backtest_generator(load_table(spark, tables, "bet_requests"), read_all_draws(spark, tables))
+
+
 def resolve_requests(spark: SparkSession, tables: str) -> DataFrame:
     return generate.resolve_requests(load_table(spark, tables, "bet_requests"))
 

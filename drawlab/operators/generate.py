@@ -71,15 +71,23 @@ def _picker(cw: dict[str, np.ndarray], sizes: dict[str, tuple[int, int]]):
                     picks[:, p] = pick
                     prev = pick
                 numbers[idx] = list(picks.astype(np.int32))
-            yield pd.DataFrame(
-                {"request_id": pdf["request_id"], "ticket_index": pdf["ticket_index"], "numbers": numbers}
-            )
+            yield pdf[["request_id", "game", "ticket_index"]].assign(numbers=numbers)
 
     return run
 
 
 def generate_tickets(requests: DataFrame, draws: DataFrame, seed: int = 0, specs=GAMES) -> DataFrame:
-    """Seeded, frequency-weighted tickets for every request.
+    """Seeded, frequency-weighted tickets for every request; see ``game_tickets``."""
+    return game_tickets(requests, draws, seed, specs).drop("game")
+
+
+def ticket_requests(requests: DataFrame, specs=GAMES) -> DataFrame:
+    """The sized requests that ask for tickets of a known game."""
+    return resolve_requests(requests).where((F.col("n_tickets") >= 1) & F.col("game").isin([s.key for s in specs]))
+
+
+def game_tickets(requests: DataFrame, draws: DataFrame, seed: int = 0, specs=GAMES) -> DataFrame:
+    """Seeded, frequency-weighted tickets for every request, with their game.
 
     For position p the candidates run from the previous pick + 1 to
     pool - (n - p), weighted by (count of the value at p) + 1; the pick is
@@ -92,8 +100,7 @@ def generate_tickets(requests: DataFrame, draws: DataFrame, seed: int = 0, specs
     lookup = position_lookup(draws, specs)
     cw = _cumulative_weights(lookup, specs)
     sizes = {s.key: (s.n, s.pool) for s in specs}
-    sized = resolve_requests(requests).where((F.col("n_tickets") >= 1) & F.col("game").isin(list(sizes)))
-    chunks = sized.select(
+    chunks = ticket_requests(requests, specs).select(
         "request_id",
         "game",
         "n_tickets",
@@ -119,7 +126,7 @@ def generate_tickets(requests: DataFrame, draws: DataFrame, seed: int = 0, specs
     )
     hashed = tickets.select("request_id", "game", F.col("ticket_index").cast("int").alias("ticket_index"), h.alias("h"))
     return hashed.mapInPandas(
-        _picker(cw, sizes), "request_id bigint, ticket_index int, numbers array<int>"
+        _picker(cw, sizes), "request_id bigint, game string, ticket_index int, numbers array<int>"
     )
 
 

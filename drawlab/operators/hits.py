@@ -8,13 +8,18 @@ while they are below its size threshold, and beyond it no task gets a whole game
 fixed-size tile: numpy ANDs and counts the bits of its pairs, and only
 histograms leave the task.  No ticket-draw pair ever becomes a row, and no
 step holds more than a few tiles however long the history is.
+
+Values outside the pool have no mask bit.  Where they count, tickets and draws
+also carry their few such values, and a tile adds the hits on those that both hold.
 """
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlab.functions.masks import bit_of
@@ -26,53 +31,89 @@ TICKETS_PER_CHUNK = 256
 DRAWS_PER_BLOCK = 512
 
 
-def ticket_masks(bets: DataFrame, specs=GAMES) -> DataFrame:
-    """Valid tickets with the mask of their distinct in-pool numbers."""
+def _others(numbers: Column, pool: Column, wanted: bool) -> Column:
+    """The distinct values outside the pool; null if there are none or none are wanted."""
+    if not wanted:
+        return F.lit(None).cast("array<int>")
+    found = F.array_distinct(F.filter(numbers, lambda x: ~x.between(F.lit(1), pool)))
+    return F.when(F.size(found) > 0, found)
+
+
+def ticket_masks(bets: DataFrame, specs=GAMES, any_number: bool = False) -> DataFrame:
+    """Valid tickets with the mask of their distinct in-pool numbers, and with
+    ``any_number`` also their values outside the pool."""
     pool = per_game(F.col("game"), "pool", specs)
     n_max = max(s.n for s in specs)
     mask = None
     for i in range(1, n_max + 1):
         b = bit_of(F.try_element_at(F.col("numeros"), F.lit(i)), pool)
         mask = b if mask is None else mask.bitwiseOR(b)
-    return valid_tickets(spread(bets), specs=specs).select("bet_id", "game", mask.alias("tmask"))
+    return valid_tickets(spread(bets), specs=specs).select(
+        "bet_id", "game", mask.alias("tmask"), _others(F.col("numeros"), pool, any_number).alias("others")
+    )
 
 
 def ticket_chunks(tickets: DataFrame, size: int) -> DataFrame:
-    """Tickets of one game side by side, at most ``size`` in a row."""
+    """Tickets of one game side by side, at most ``size`` in a row; values outside
+    the pool follow as ``ticket_others``, with their tickets' places in ``ticket_rows``."""
+    columns = ["game", "bets", "tickets", "ticket_rows", "ticket_others"]
 
     def chunks(batches):
         for pdf in batches:
             rows = []
-            for game, part in pdf.groupby("game"):
-                bets, masks = part["bet_id"].to_numpy(), part["tmask"].to_numpy()
-                rows += [(game, bets[i:i + size], masks[i:i + size]) for i in range(0, len(part), size)]
-            yield pd.DataFrame(rows, columns=["game", "bets", "tickets"])
-
-    return tickets.mapInPandas(chunks, "game string, bets array<bigint>, tickets array<bigint>")
+            for game, whole in pdf.groupby("game"):
+                for i in range(0, len(whole), size):
+                    part = whole.iloc[i:i + size]
+                    held = [(row, x) for row, others in enumerate(part["others"]) if others is not None for x in others]
+                    places, others = zip(*held) if held else ((), ())
+                    rows.append((game, part["bet_id"].to_numpy(), part["tmask"].to_numpy(), places, others))
+            yield pd.DataFrame(rows, columns=columns)
+
+    return tickets.mapInPandas(
+        chunks, "game string, bets array<bigint>, tickets array<bigint>, ticket_rows array<int>, ticket_others array<int>"
+    )
 
 
-def draw_blocks(draws: DataFrame, size: int, specs=GAMES) -> tuple[DataFrame, int]:
+def draw_blocks(draws: DataFrame, size: int, specs=GAMES, any_number: bool = False) -> tuple[DataFrame, int]:
     """The number masks of each game's draws, about ``size`` in a row, numbered by
-    ``block``; and how many numbers there are."""
+    ``block``, with the values outside the pool as in a ticket chunk; and how many
+    block numbers there are."""
     pool = per_game(F.col("game"), "pool", specs)
     mask = F.aggregate("balls", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(bit_of(x, pool)))
     n_blocks = max(1, -(-draws.count() // size))
     block = F.pmod(F.xxhash64("contest", "balls"), F.lit(n_blocks)).alias("block")
-    return draws.groupBy("game", block).agg(F.collect_list(mask).alias("draws")), n_blocks
-
-
-def _histograms(tickets: np.ndarray, draws: np.ndarray, n: int) -> np.ndarray:
+    held = F.coalesce(_others(F.col("balls"), pool, any_number), F.array().cast("array<int>"))
+    gathered = draws.groupBy("game", block).agg(F.collect_list(F.struct(mask.alias("mask"), held.alias("others"))).alias("d"))
+    places = F.transform("d", lambda x, i: F.array_repeat(i, F.size(x["others"])))
+    return gathered.select(
+        "game",
+        "block",
+        F.col("d.mask").alias("draws"),
+        F.flatten(places).alias("draw_rows"),
+        F.flatten("d.others").alias("draw_others"),
+    ), n_blocks
+
+
+def _histograms(tile, n: int) -> np.ndarray:
     """For each ticket (row), the draws with 0, 1, .. n hits (column)."""
-    hits = np.bitwise_count(tickets[:, None] & draws[None, :])
-    cells = hits + np.arange(len(tickets))[:, None] * (n + 1)
-    return np.bincount(cells.ravel(), minlength=len(tickets) * (n + 1)).reshape(-1, n + 1)
-
-
-def _tiles(bets: DataFrame, draws: DataFrame, specs, tickets_per_chunk: int, draws_per_block: int) -> DataFrame:
-    chunks = ticket_chunks(ticket_masks(bets, specs), tickets_per_chunk)
-    blocks, n_blocks = draw_blocks(draws, draws_per_block, specs)
+    if tile.draws is None:
+        return np.zeros((len(tile.tickets), n + 1), np.int64)
+    hits = np.bitwise_count(tile.tickets[:, None] & tile.draws[None, :])
+    if len(tile.ticket_others) and len(tile.draw_others):
+        for x in np.intersect1d(tile.ticket_others, tile.draw_others):
+            hits[np.ix_(tile.ticket_rows[tile.ticket_others == x], tile.draw_rows[tile.draw_others == x])] += 1
+    cells = hits + np.arange(len(hits))[:, None] * (n + 1)
+    return np.bincount(cells.ravel(), minlength=len(hits) * (n + 1)).reshape(-1, n + 1)
+
+
+def _tiles(
+    bets: DataFrame, draws: DataFrame, specs, tickets_per_chunk: int, draws_per_block: int,
+    any_number: bool = False, how: str = "inner",
+) -> DataFrame:
+    chunks = ticket_chunks(ticket_masks(bets, specs, any_number), tickets_per_chunk)
+    blocks, n_blocks = draw_blocks(draws, draws_per_block, specs, any_number)
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block")
-    return chunks.select("*", every).join(blocks, ["game", "block"])
+    return chunks.select("*", every).join(blocks, ["game", "block"], how)
 
 
 def score_tickets(
@@ -87,7 +128,7 @@ def score_tickets(
         for pdf in batches:
             for tile in pdf.itertuples():
                 n, lowest = sizes[tile.game]
-                counts = _histograms(tile.tickets, tile.draws, n)[:, lowest:]
+                counts = _histograms(tile, n)[:, lowest:]
                 ticket, tier = np.nonzero(counts)
                 yield pd.DataFrame(
                     {"bet_id": tile.bets[ticket], "hits": tier + lowest, "n_draws": counts[ticket, tier]}
@@ -100,10 +141,10 @@ def score_tickets(
 
 def hit_distribution(
     bets: DataFrame, draws: DataFrame, specs=GAMES,
-    tickets_per_chunk: int = TICKETS_PER_CHUNK, draws_per_block: int = DRAWS_PER_BLOCK,
+    tickets_per_chunk: int = TICKETS_PER_CHUNK, draws_per_block: int = DRAWS_PER_BLOCK, any_number: bool = False,
 ) -> DataFrame:
     """Per game and hit count 0..n: pairs of valid ticket and past draw with
-    exactly that many hits.  Each task emits one histogram per game, so the
+    exactly that many hits; values outside the pool hit only with ``any_number``.  Each task emits one histogram per game, so the
     final sum shuffles a few rows per task."""
     sizes = {s.key: s.n for s in specs}
 
@@ -111,12 +152,12 @@ def hit_distribution(
         totals = {}
         for pdf in batches:
             for tile in pdf.itertuples():
-                counts = _histograms(tile.tickets, tile.draws, sizes[tile.game]).sum(axis=0)
+                counts = _histograms(tile, sizes[tile.game]).sum(axis=0)
                 totals[tile.game] = totals.get(tile.game, 0) + counts
         for game, counts in totals.items():
             yield pd.DataFrame({"game": game, "hits": np.arange(len(counts)), "n_pairs": counts})
 
-    tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block)
+    tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block, any_number)
     summed = tiles.mapInPandas(count, "game string, hits int, n_pairs bigint").groupBy("game", "hits").agg(
         F.sum("n_pairs").alias("n_pairs")
     )
@@ -126,3 +167,44 @@ def hit_distribution(
     return grid.join(summed, ["game", "hits"], "left").select(
         "game", "hits", F.coalesce(F.col("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs")
     )
+
+
+def rate_ticket_combinations(
+    bets: DataFrame, draws: DataFrame, specs=GAMES,
+    tickets_per_chunk: int = TICKETS_PER_CHUNK, draws_per_block: int = DRAWS_PER_BLOCK,
+) -> DataFrame:
+    """Per valid ticket and subset size k of its game: how often the ticket's
+    k-subsets have been drawn together, in all and on average.
+
+    A draw with h of the ticket's numbers holds comb(h, k) of its k-subsets, so the
+    totals follow from the ticket's hits, and no subset is ever listed or looked up.
+    Any value counts, in the pool or not.  Without draws the totals are 0.
+    """
+    sizes = {s.key: s.n for s in specs}
+    n_max, k_max = max(sizes.values()), max(k for s in specs for k in s.combination_sizes)
+    ways = np.array([[comb(h, k) for k in range(1, k_max + 1)] for h in range(n_max + 1)], np.int64)
+    totals = [f"total_{k}" for k in range(1, k_max + 1)]
+
+    def rate(batches):
+        for pdf in batches:
+            for tile in pdf.itertuples():
+                n = sizes[tile.game]
+                others = np.bincount(tile.ticket_rows, minlength=len(tile.tickets))
+                yield pd.DataFrame(
+                    {"bet_id": tile.bets, "game": tile.game, "size": np.bitwise_count(tile.tickets) + others}
+                    | dict(zip(totals, (_histograms(tile, n) @ ways[:n + 1]).T))
+                )
+
+    tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block, any_number=True, how="left")
+    partial = tiles.mapInPandas(rate, "bet_id bigint, game string, size int, " + ", ".join(f"{t} bigint" for t in totals))
+    summed = partial.groupBy("bet_id", "game", "size").agg(*[F.sum(t).alias(t) for t in totals])
+    subsets = [F.element_at(F.array(*[F.lit(comb(m, k)) for m in range(n_max + 1)]), F.col("size") + 1) for k in range(1, k_max + 1)]
+    rows = [
+        F.struct(F.lit(k).alias("k"), F.col(t).alias("total_frequency"), F.try_divide(t, count).alias("mean_frequency"))
+        for k, (t, count) in enumerate(zip(totals, subsets), start=1)
+    ]
+    wanted = F.lit(False)
+    for spec in specs:
+        wanted = wanted | ((F.col("game") == spec.key) & F.col("k").isin(list(spec.combination_sizes)))
+    possible = F.slice(F.array(*rows), F.lit(1), F.col("size"))
+    return summed.select("bet_id", "game", F.inline(possible)).where(wanted)

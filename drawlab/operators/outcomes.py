@@ -1,13 +1,14 @@
-"""What stored tickets won, and what following the suggestions would have won."""
+"""What stored tickets won, and whether suggestions or generated tickets would have hit more."""
 
 from __future__ import annotations
 
 import datetime as dt
+from math import comb
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from drawlab.operators import compare, hits
+from drawlab.operators import compare, generate, hits
 from drawlab.operators.tickets import valid_tickets
 from drawlab.spec import GAMES, per_game
 
@@ -81,8 +82,43 @@ def backtest_suggestions(bets: DataFrame, draws: DataFrame, cut: dt.date = CUT)
     ).checkpoint()
     tests = draws.where(F.col("draw_date") >= F.lit(cut))
     original, revised = (
-        hits.hit_distribution(versions.select("bet_id", "game", F.col(version).alias("numeros")), tests)
+        hits.hit_distribution(versions.select("bet_id", "game", F.col(version).alias("numeros")), tests, any_number=True)
         .select("game", F.lit(version).alias("version"), "hits", "n_pairs")
         for version in ("original", "revised")
     )
     return original.unionByName(revised)
+
+
+def backtest_generator(
+    requests: DataFrame, draws: DataFrame, cut: dt.date = CUT, seed: int = 0, specs=GAMES
+) -> DataFrame:
+    """Hits, in the draws since ``cut``, of tickets generated from the draws before
+    it, beside the hits that as many random tickets can expect.
+
+    One row per game and number of hits, zeros included.  A random ticket's hits
+    follow from how many balls of the pool a draw holds, so the draws are counted by
+    that number and meet a fixed table of probabilities.
+    """
+    history, tests = draws.where(F.col("draw_date") < F.lit(cut)), draws.where(F.col("draw_date") >= F.lit(cut))
+    made = generate.game_tickets(requests, history, seed, specs)
+    found = hits.hit_distribution(
+        made.select(F.col("ticket_index").cast("bigint").alias("bet_id"), "game", F.col("numbers").alias("numeros")),
+        tests, specs, any_number=True,
+    )
+    chances = draws.sparkSession.createDataFrame(
+        [
+            (s.key, m, h, comb(m, h) * comb(s.pool - m, s.n - h) / comb(s.pool, s.n))
+            for s in specs for m in range(s.n + 1) for h in range(s.n + 1)
+        ],
+        "game string, m int, hits int, chance double",
+    )
+    pool = per_game(F.col("game"), "pool", specs)
+    drawn = F.size(F.array_distinct(F.filter("balls", lambda x: x.between(F.lit(1), pool))))
+    n_tests = tests.groupBy("game", drawn.alias("m")).agg(F.count(F.lit(1)).alias("n_tests"))
+    n_made = generate.ticket_requests(requests, specs).groupBy("game").agg(F.sum("n_tickets").alias("n_made"))
+    expected = chances.join(n_tests, ["game", "m"]).join(n_made, "game").groupBy("game", "hits").agg(
+        F.sum(F.col("n_made") * F.col("n_tests") * F.col("chance")).alias("expected")
+    )
+    return found.join(expected, ["game", "hits"], "left").select(
+        "game", "hits", "n_pairs", F.coalesce("expected", F.lit(0.0)).alias("expected_pairs")
+    )

@@ -153,6 +153,28 @@ def test_hits_match_brute_force(spark):
         assert {r.hits: r.n_pairs for r in spread.collect()} == pairs
 
 
+def test_ticket_combinations_equal_a_count_of_every_subset(spark):
+    rnd = random.Random(3)
+    draws = [(c, rnd.sample(range(1, 13), 5)) for c in range(1, 40)]
+    # Made-up odd rows: values outside the pool, repeats and nulls.
+    draws += [(90, [1, 2, 3, 40, 0]), (91, [1, 1, 40, None, 0]), (92, [None] * 5)]
+    tickets = [(i, rnd.sample(range(1, 13), 5)) for i in range(1, 12)]
+    tickets += [(50, [40, 0, 1, 2, 3]), (51, [40, 40, 1, 1, 99]), (52, [7] * 5), (53, [3, 2, 1, 0, 40])]
+    bets = spark.createDataFrame(
+        [(i, "small", t) for i, t in [*tickets, (60, None), (61, [1, 2])]], "bet_id bigint, game string, numeros array<int>")
+    want = {}
+    for i, t in tickets:
+        for k in range(1, min(4, len(set(t))) + 1):
+            found = [sum(set(c) <= set(d) for _, d in draws) for c in itertools.combinations(set(t), k)]
+            want[i, k] = (sum(found), sum(found) / len(found))
+    for chunk, block in ((256, 512), (3, 5)):
+        got = hits.rate_ticket_combinations(bets, _draws(spark, "small", draws), [SMALL], chunk, block).collect()
+        assert len(got) == len(want)
+        assert {(r.bet_id, r.k): (r.total_frequency, r.mean_frequency) for r in got} == want
+    unseen = hits.rate_ticket_combinations(bets, _draws(spark, "small", []), [SMALL]).collect()
+    assert {(r.bet_id, r.k): r.total_frequency for r in unseen} == dict.fromkeys(want, 0)
+
+
 def test_generation_matches_python_loop(spark):
     import hashlib
 

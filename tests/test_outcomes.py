@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from drawlab.operators import compare, outcomes
+import pytest
+
+from drawlab.operators import compare, generate, outcomes
 
 DRAWS = "game string, contest bigint, draw_date date, balls array<int>, location string"
 
@@ -43,3 +45,23 @@ def test_backtest_counts_both_versions_in_unseen_draws(spark):
     assert {k: n for k, n in got.items() if n} == {
         ("original", 5): 1, ("original", 1): 1, ("revised", 6): 1, ("revised", 0): 1}
     assert len(got) == 14
+
+
+def test_generated_tickets_against_random_ones(spark):
+    old, new = dt.date(2023, 1, 1), dt.date(2024, 1, 1)
+    history = [("six", c, old, [1, 2, 3, 4, 5, 6], None) for c in range(1, 300)]
+    tests = [("six", 400, new, [1, 2, 3, 4, 5, 6], None), ("six", 401, new, [60, 1, 1, None, 99, 7], None)]
+    draws = spark.createDataFrame([*history, *tests, ("six", 500, None, [1, 2, 3, 4, 5, 6], None)], DRAWS)
+    requests = spark.createDataFrame(
+        [(1, "six", "baixo", None), (2, "six", None, "7"), (3, "six", None, "0"), (4, "fifteen", None, "5")],
+        "request_id bigint, game string, nivel_risco string, njogos string")
+    rows = outcomes.backtest_generator(requests, draws).collect()
+    got = {r.hits: (r.n_pairs, r.expected_pairs) for r in rows if r.game == "six"}
+    made = [set(r.numbers) for r in generate.generate_tickets(requests, spark.createDataFrame(history, DRAWS)).collect() if r.request_id < 3]
+    assert len(made) == 157 and len(rows) == 7 + 16
+    for h in range(7):
+        assert got[h][0] == sum(len(t & set(balls)) == h for t in made for _, _, _, balls, _ in tests)
+    assert sum(n for n, _ in got.values()) == 314 == pytest.approx(sum(e for _, e in got.values()))
+    # A ball seen 299 times has a weight of 300 beside at most 59 others of 1.
+    assert got[6][0] > 157 * (300 / 359) ** 6 / 2 > 1 > got[6][1]
+    assert all(r.n_pairs == r.expected_pairs == 0 for r in rows if r.game == "fifteen")
