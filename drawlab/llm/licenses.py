@@ -6,12 +6,14 @@ rule can match at all; then each license's own keywords decide which of its
 rules run.  Rules have priorities: a detection that lies within the span of one
 of higher priority is dropped, so that the name of a longer license does not
 count as the shorter one that it contains.  Base phrases are never dropped.
+License texts that stand without a name are known by their own sentences.  The time
+for a text grows in proportion to its length, however many mentions it holds.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -101,15 +103,24 @@ MENTIONS = [
     (0.6, r"{name}"),
 ]
 
-#: Notices that name no license: label, keyword, confidence, words.
+#: Notices that name no license, and sentences of license texts: label, keyword,
+#: confidence, words.
 NOTICES = [
+    ("mit", "hereby granted", 0.9, r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "hereby granted", 0.9, r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd-3-clause", "endorse or promote", 0.9, r"may be used to endorse or promote products derived from this software"),
+    ("bsd", "binary forms", 0.9, r"redistribution and use in source and binary forms(?: with or without modification)?"),
+    ("zlib", "altered source", 0.9, r"altered source versions must be plainly marked as such"),
+    ("boost", "machine executable", 0.9, r"machine executable object code generated by a source language processor"),
+    ("unlicense", "unencumbered", 0.9, r"this is free and unencumbered software(?: released into the public domain)?"),
     ("all-rights-reserved", "rights reserved", 0.7, r"all rights reserved"),
     ("public-domain", "public domain", 0.7, r"(?:in|into|to) the public domain"),
     ("proprietary", "proprietary", 0.7, r"(?:proprietary and confidential|confidential and proprietary)"),
 ]
 
 #: No rule can match a text without one of these (lower-cased, as written).
-GATES = [b"licen", b"cc", b"rights", b"public", b"proprietary", b"creative", b"spdx", b"wtfpl", b"0bsd", b"clause", b"gpl", b"mit"]
+GATES = [b"licen", b"cc", b"rights", b"public", b"proprietary", b"creative", b"spdx", b"wtfpl", b"0bsd", b"clause", b"gpl", b"mit",
+         b"hereby", b"binary", b"endorse", b"altered", b"executable", b"unencumbered"]
 
 
 class Rule(NamedTuple):
@@ -143,27 +154,55 @@ _WORD_BYTES = bytes(
 )
 
 
-def _phrase_places(text: str, phrase: str) -> list[int]:
-    """Word numbers at which a phrase starts, overlapping places included."""
-    found, at = [], text.find(f" {phrase} ")
-    while at >= 0:
-        found.append(text.count(" ", 0, at))
-        at = text.find(f" {phrase} ", at + 1)
-    return found
+class Line:
+    """A text's words with single spaces between and around them, and where each starts."""
+
+    def __init__(self, words: list[str]):
+        self.text = f" {' '.join(words)} "
+        self.starts = np.cumsum([1] + [len(w) + 1 for w in words])
+
+    def word_at(self, place: int) -> int:
+        """The number of the word that starts at a place of the text."""
+        return int(np.searchsorted(self.starts, place))
+
+    def phrase_places(self, phrase: str) -> list[int]:
+        """Word numbers at which a phrase starts, overlapping places included."""
+        found, at = [], self.text.find(f" {phrase} ")
+        while at >= 0:
+            found.append(self.word_at(at + 1))
+            at = self.text.find(f" {phrase} ", at + 1)
+        return found
+
 
+class Spans:
+    """Spans of which none lies within another, so that both ends ascend together and
+    one search tells whether any holds a new span."""
 
-def detect(words: list[str]) -> list[Detection]:
-    """Detections of all rules in a text's words, without those that lie within
-    one of higher priority."""
-    text = f" {' '.join(words)} "
-    found: list[tuple[int, int, Rule]] = []
-    present = {k: k in text for k in {r.keyword for r in rules()}}
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Take a span, unless it lies within one taken before."""
+        after = bisect_right(self.starts, start)
+        if after and self.ends[after - 1] >= end:
+            return False
+        inner = slice(bisect_left(self.starts, start), bisect_right(self.ends, end))
+        self.starts[inner], self.ends[inner] = [start], [end]
+        return True
+
+
+def detect(line: Line) -> list[Detection]:
+    """Detections of all rules in a text, without those that lie within one of
+    higher priority."""
+    taken, found = Spans(), []
+    present = {k: k in line.text for k in {r.keyword for r in rules()}}
     for rule in rules():
         if present[rule.keyword]:
-            for m in rule.pattern.finditer(text):
-                if not any(a <= m.start() and m.end() <= b for a, b, _ in found):
-                    found.append((m.start(), m.end(), rule))
-    return [Detection(r.label, text.count(" ", 0, a) - 1, text.count(" ", 0, b), r.confidence) for a, b, r in found]
+            for m in rule.pattern.finditer(line.text):
+                if taken.add(m.start(), m.end()):
+                    found.append(Detection(rule.label, line.word_at(m.start()), line.word_at(m.end() + 1), rule.confidence))
+    return found
 
 
 SCAN = (
@@ -180,10 +219,10 @@ def scan(text: str | None) -> dict:
     if not any(gate in raw for gate in GATES):
         return out
     words = [w.decode("utf-8", "surrogatepass") for w in words]
-    line = f" {' '.join(words)} "
-    places = {label: _phrase_places(line, phrase) for phrase, label in BASE_PHRASES.items()}
+    line = Line(words)
+    places = {label: line.phrase_places(phrase) for phrase, label in BASE_PHRASES.items()}
     starts = [x for found in places.values() for x in found]
-    found = detect(words)
+    found = detect(line)
     base = sorted({label for label, x in places.items() if x})
     return out | {
         "n_base": len(starts),

@@ -151,6 +151,30 @@ def test_every_license_name_passes_the_keyword_tests():
     assert {x: licenses.scan(x)["labels"] for x in short} == {x: [label] for x, label in short.items()}
 
 
+def test_sentences_of_license_texts():
+    opening = "Permission is hereby granted, free of charge, to any person obtaining a copy\n of this software and associated files"
+    assert licenses.scan(opening)["labels"] == ["mit"]
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    assert licenses.scan(bsd)["labels"] == ["bsd"]
+    free = licenses.scan("This is free and unencumbered software released into the public domain.")
+    assert free["labels"] == ["unlicense"] and free["detections"][0]["end"] == 11
+
+
+def test_detections_equal_a_comparison_with_every_earlier_span():
+    random = np.random.default_rng(4)
+    names = ["GNU GPL", "licensed under the", "Lesser General Public License", "v3", "MIT license", "cc by nc", "nd", "word", "\u00e9t\u00e9", "BSD license"]
+    for _ in range(40):
+        text = " ".join(random.choice(names, 30))
+        words = text.lower().split()
+        line, kept = f" {' '.join(words)} ", []
+        for rule in licenses.rules():
+            for m in rule.pattern.finditer(line) if rule.keyword in line else ():
+                if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
+                    kept.append((m.start(), m.end(), rule))
+        want = [(r.label, line.count(" ", 0, a) - 1, line.count(" ", 0, b)) for a, b, r in kept]
+        assert sorted((d["label"], d["start"], d["end"]) for d in licenses.scan(text)["detections"]) == sorted(want)
+
+
 def test_page_text_without_template(spark):
     page = "<nav>menu</nav><article><h1>T &amp; {0}</h1><p>One <b>bo</b>ld<br>two {0}<p>three&nbsp;4<p>Read our terms</p></article><script>'<p>'</script>"
     assert main_text(parse(page.format(1))) == "T & 1\nOne bold two 1\nthree 4\nRead our terms"
