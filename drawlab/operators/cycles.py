@@ -17,13 +17,18 @@ is cut into contest blocks that are processed in parallel:
 
 No task holds more than one block of draws; only the per-block summaries
 (O(pool) values each) meet in one task per game.
+
+A store that grows keeps the summaries (``block_summaries``) and what each block
+holds of each cycle (``cycle_parts``).  Both name the draws they come from, so a
+refresh works through new and changed blocks only, and through later ones whose
+first cycle now begins with other numbers.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drawlab.functions.masks import bit_of, full_mask, mask_numbers
@@ -36,18 +41,24 @@ _SUMMARY_SCHEMA = (
     "cand_pos array<int>, cand_count array<bigint>, cand_last array<int>, cand_tail array<bigint>"
 )
 _START_SCHEMA = "game string, block bigint, in_cycle bigint, in_mask bigint, in_offset bigint"
+_PART_SCHEMA = (
+    "game string, block bigint, content string, in_mask bigint, turn bigint, start_contest bigint, "
+    "end_contest bigint, n_draws bigint, closed boolean, seen bigint"
+)
 _LABEL_SCHEMA = (
     "game string, contest bigint, cycle bigint, position_in_cycle bigint, missing_after int, mask bigint"
 )
 
 
+def _block(block_size: int) -> Column:
+    return F.floor(F.col("contest") / F.lit(block_size)).cast("bigint").alias("block")
+
+
 def draw_masks(draws: DataFrame, block_size: int = BLOCK_SIZE, specs=GAMES) -> DataFrame:
     """game, contest, block and the draw's in-pool number mask."""
     pool = per_game(F.col("game"), "pool", specs)
     mask = F.aggregate("balls", F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(bit_of(x, pool)))
-    return draws.select(
-        "game", "contest", F.floor(F.col("contest") / F.lit(block_size)).cast("bigint").alias("block"), mask.alias("mask")
-    )
+    return draws.select("game", "contest", _block(block_size), mask.alias("mask"))
 
 
 def _summarize(pools: dict[str, int]):
@@ -164,15 +175,23 @@ def cycle_draw_labels(draws: DataFrame, block_size: int = BLOCK_SIZE, specs=GAME
 def coverage_cycles(draws: DataFrame, block_size: int = BLOCK_SIZE, specs=GAMES) -> DataFrame:
     """One row per cycle: start and end contest, draws, whether it closed,
     and the pool numbers it still misses (empty when closed)."""
-    pool = per_game(F.col("game"), "pool", specs)
-    full = full_mask(pool)
-    per_cycle = cycle_labels(draws, block_size, specs).groupBy("game", "cycle").agg(
+    per_cycle = cycle_labels(draws, block_size, specs).groupBy("game", "cycle").agg(*_spans())
+    return _with_missing(per_cycle, specs)
+
+
+def _spans() -> list[Column]:
+    """What a group of labelled draws of one cycle adds up to."""
+    return [
         F.min("contest").alias("start_contest"),
         F.max("contest").alias("end_contest"),
         F.count(F.lit(1)).alias("n_draws"),
         (F.min("missing_after") == 0).alias("closed"),
         F.bit_or("mask").alias("seen"),
-    )
+    ]
+
+
+def _with_missing(per_cycle: DataFrame, specs) -> DataFrame:
+    pool = per_game(F.col("game"), "pool", specs)
     return per_cycle.select(
         "game",
         "cycle",
@@ -180,5 +199,59 @@ def coverage_cycles(draws: DataFrame, block_size: int = BLOCK_SIZE, specs=GAMES)
         "end_contest",
         "n_draws",
         "closed",
-        mask_numbers(full.bitwiseAND(F.bitwise_not(F.col("seen"))), pool).alias("missing"),
+        mask_numbers(full_mask(pool).bitwiseAND(F.bitwise_not(F.col("seen"))), pool).alias("missing"),
+    )
+
+
+def block_summaries(masks: DataFrame, stored: DataFrame | None = None, specs=GAMES) -> DataFrame:
+    """The summary of every contest block, with ``content``, a digest of its draws.
+    Blocks with the same draws as in ``stored`` keep their summary."""
+    draw = F.concat_ws(":", "contest", "mask")  # at most a block's contests meet in one digest
+    contents = masks.groupBy("game", "block").agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_list(draw)), ","), 256).alias("content")
+    )
+    if stored is None:
+        stored = masks.sparkSession.createDataFrame([], _SUMMARY_SCHEMA + ", content string")
+    kept = stored.join(contents, ["game", "block", "content"], "left_semi")
+    changed = contents.join(kept, ["game", "block"], "left_anti")
+    made = masks.join(changed, ["game", "block"], "left_semi").groupBy("game", "block").applyInPandas(
+        _summarize({s.key: s.pool for s in specs}), _SUMMARY_SCHEMA
+    )
+    return kept.unionByName(made.join(changed, ["game", "block"]))
+
+
+def block_starts(summaries: DataFrame, specs=GAMES) -> DataFrame:
+    """The cycle that is open when a block begins, and the numbers it has seen."""
+    return summaries.groupBy("game").applyInPandas(_fold({s.key: s.pool for s in specs}), _START_SCHEMA)
+
+
+def cycle_parts(
+    masks: DataFrame, summaries: DataFrame, stored: DataFrame | None = None, block_size: int = BLOCK_SIZE, specs=GAMES
+) -> DataFrame:
+    """What each block holds of each cycle; ``turn`` counts cycles from the one that is
+    open when the block begins.  Blocks with the same draws and the same open cycle as
+    in ``stored`` keep their parts."""
+    if stored is None:
+        stored = masks.sparkSession.createDataFrame([], _PART_SCHEMA)
+    same = ["game", "block", "content", "in_mask"]
+    starts = block_starts(summaries, specs).join(summaries.select("game", "block", "content"), ["game", "block"])
+    kept = stored.join(starts, same, "left_semi")
+    changed = starts.join(kept, same, "left_anti")
+    labels = masks.join(changed.withColumn("in_cycle", F.lit(0).cast("bigint")), ["game", "block"]).groupBy(
+        "game", "block"
+    ).applyInPandas(_label({s.key: s.pool for s in specs}), _LABEL_SCHEMA)
+    made = labels.groupBy("game", _block(block_size), F.col("cycle").alias("turn")).agg(*_spans())
+    return kept.unionByName(made.join(changed.select(*same), ["game", "block"]))
+
+
+def join_parts(parts: DataFrame, summaries: DataFrame, specs=GAMES) -> DataFrame:
+    """The cycles that the parts of all blocks make up, as in ``coverage_cycles``."""
+    numbered = parts.join(block_starts(summaries, specs).select("game", "block", "in_cycle"), ["game", "block"])
+    per_cycle = numbered.groupBy("game", (F.col("in_cycle") + F.col("turn")).alias("cycle")).agg(
+        F.min("start_contest").alias("start_contest"),
+        F.max("end_contest").alias("end_contest"),
+        F.sum("n_draws").alias("n_draws"),
+        F.bool_or("closed").alias("closed"),
+        F.bit_or("seen").alias("seen"),
     )
+    return _with_missing(per_cycle, specs)

@@ -8,7 +8,8 @@ All writes go to a workspace folder (see :mod:`drawlab.sources.workspace`):
 * ``audit``              one row per game or file, a folder for each run
 * ``replay``             the report of replayed files and, in ``replayed``, the store after them
 * ``combinations``       subset counts, split by game and k (versioned)
-* ``cycles``             coverage cycles, split by game (versioned)
+* ``cycles``             coverage cycles, split by game (versioned); ``cycle_blocks`` and
+                         ``cycle_parts`` keep what each contest block adds to them
 * ``staging/<game>``     the working staging table of a game (versioned)
 
 A snapshot is published before anything that depends on it (the ledger is
@@ -398,7 +399,17 @@ def import_and_update_combinations(wsp: Workspace, specs=GAMES) -> DataFrame:
 
 
 def refresh_cycle_table_for(wsp: Workspace, store: DataFrame, spec: GameSpec) -> DataFrame:
+    """Publish a game's cycles.  The workspace keeps what each contest block adds to
+    them, so that only blocks with other draws than before are worked through."""
+
+    def republish(name: str, change: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        table = ws.VersionedTable(wsp.spark, f"{wsp.root}/{name}/{spec.key}")
+        return wsp.spark.read.parquet(table.publish(change(table.read())))
+
+    masks = cycles.draw_masks(store, specs=[spec])
+    summaries = republish("cycle_blocks", lambda old: cycles.block_summaries(masks, old, [spec]))
+    parts = republish("cycle_parts", lambda old: cycles.cycle_parts(masks, summaries, old, specs=[spec]))
     path = ws.VersionedTable(wsp.spark, f"{wsp.root}/cycles/game={spec.key}").publish(
-        cycles.coverage_cycles(store, specs=[spec]).drop("game")
+        cycles.join_parts(parts, summaries, [spec]).drop("game")
     )
     return wsp.spark.read.parquet(path).select(F.lit(spec.key).alias("game"), "*")

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from drawlab.operators import combinations, cycles, generate, hits
 from drawlab.spec import GameSpec
 
@@ -153,6 +155,29 @@ def test_hits_match_brute_force(spark):
         assert {r.hits: r.n_pairs for r in spread.collect()} == pairs
 
 
+def test_refreshed_cycles_equal_a_full_recount_and_keep_unchanged_blocks(spark):
+    rnd, size = random.Random(6), 10
+    rows = [(c, rnd.sample(range(1, 13), 5)) for c in range(1, 75) if c != 33]
+    steps = [
+        rows[:60], rows, [*rows, (33, [1, 2, 3, 4, 5])], [(1, [7, 7, None, 50, 8]), *rows[1:]], rows[20:50], [], rows]
+    summaries = parts = None
+    for history in steps:
+        draws = _draws(spark, "small", history)
+        masks = cycles.draw_masks(draws, size, [SMALL])
+        summaries = cycles.block_summaries(masks, summaries, [SMALL]).checkpoint()
+        parts = cycles.cycle_parts(masks, summaries, parts, size, [SMALL]).checkpoint()
+        got = cycles.join_parts(parts, summaries, [SMALL])
+        want = cycles.coverage_cycles(draws, size, [SMALL])
+        assert got.schema.simpleString() == want.schema.simpleString()
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    # A made-up length that no recount would give stays while the block's draws do.
+    marked = parts.withColumn("n_draws", F.lit(1000).cast("bigint"))
+    masks = cycles.draw_masks(_draws(spark, "small", [*rows, (90, [1, 2, 3, 4, 5])]), size, [SMALL])
+    summaries = cycles.block_summaries(masks, summaries, [SMALL])
+    again = {r.block for r in cycles.cycle_parts(masks, summaries, marked, size, [SMALL]).collect() if r.n_draws != 1000}
+    assert again == {9}
+
+
 def test_ticket_combinations_equal_a_count_of_every_subset(spark):
     rnd = random.Random(3)
     draws = [(c, rnd.sample(range(1, 13), 5)) for c in range(1, 40)]
