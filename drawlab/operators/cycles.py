@@ -41,10 +41,6 @@ _SUMMARY_SCHEMA = (
     "cand_pos array<int>, cand_count array<bigint>, cand_last array<int>, cand_tail array<bigint>"
 )
 _START_SCHEMA = "game string, block bigint, in_cycle bigint, in_mask bigint, in_offset bigint"
-_PART_SCHEMA = (
-    "game string, block bigint, content string, in_mask bigint, turn bigint, start_contest bigint, "
-    "end_contest bigint, n_draws bigint, closed boolean, seen bigint"
-)
 _LABEL_SCHEMA = (
     "game string, contest bigint, cycle bigint, position_in_cycle bigint, missing_after int, mask bigint"
 )
@@ -210,14 +206,14 @@ def block_summaries(masks: DataFrame, stored: DataFrame | None = None, specs=GAM
     contents = masks.groupBy("game", "block").agg(
         F.sha2(F.array_join(F.array_sort(F.collect_list(draw)), ","), 256).alias("content")
     )
-    if stored is None:
-        stored = masks.sparkSession.createDataFrame([], _SUMMARY_SCHEMA + ", content string")
-    kept = stored.join(contents, ["game", "block", "content"], "left_semi")
-    changed = contents.join(kept, ["game", "block"], "left_anti")
-    made = masks.join(changed, ["game", "block"], "left_semi").groupBy("game", "block").applyInPandas(
-        _summarize({s.key: s.pool for s in specs}), _SUMMARY_SCHEMA
-    )
-    return kept.unionByName(made.join(changed, ["game", "block"]))
+    changed = contents
+    if stored is not None:
+        kept = stored.join(contents, ["game", "block", "content"], "left_semi")
+        changed = contents.join(kept, ["game", "block"], "left_anti")
+        masks = masks.join(changed, ["game", "block"], "left_semi")
+    made = masks.groupBy("game", "block").applyInPandas(_summarize({s.key: s.pool for s in specs}), _SUMMARY_SCHEMA)
+    made = made.join(changed, ["game", "block"])
+    return made if stored is None else kept.unionByName(made)
 
 
 def block_starts(summaries: DataFrame, specs=GAMES) -> DataFrame:
@@ -231,17 +227,17 @@ def cycle_parts(
     """What each block holds of each cycle; ``turn`` counts cycles from the one that is
     open when the block begins.  Blocks with the same draws and the same open cycle as
     in ``stored`` keep their parts."""
-    if stored is None:
-        stored = masks.sparkSession.createDataFrame([], _PART_SCHEMA)
     same = ["game", "block", "content", "in_mask"]
-    starts = block_starts(summaries, specs).join(summaries.select("game", "block", "content"), ["game", "block"])
-    kept = stored.join(starts, same, "left_semi")
-    changed = starts.join(kept, same, "left_anti")
+    changed = block_starts(summaries, specs).join(summaries.select("game", "block", "content"), ["game", "block"])
+    if stored is not None:
+        kept = stored.join(changed, same, "left_semi")
+        changed = changed.join(kept, same, "left_anti")
     labels = masks.join(changed.withColumn("in_cycle", F.lit(0).cast("bigint")), ["game", "block"]).groupBy(
         "game", "block"
     ).applyInPandas(_label({s.key: s.pool for s in specs}), _LABEL_SCHEMA)
     made = labels.groupBy("game", _block(block_size), F.col("cycle").alias("turn")).agg(*_spans())
-    return kept.unionByName(made.join(changed.select(*same), ["game", "block"]))
+    made = made.join(changed.select(*same), ["game", "block"])
+    return made if stored is None else kept.unionByName(made)
 
 
 def join_parts(parts: DataFrame, summaries: DataFrame, specs=GAMES) -> DataFrame:
