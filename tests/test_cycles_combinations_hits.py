@@ -200,6 +200,19 @@ def test_ticket_combinations_equal_a_count_of_every_subset(spark):
     assert {(r.bet_id, r.k): r.total_frequency for r in unseen} == dict.fromkeys(want, 0)
 
 
+def _plan(df):
+    return df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_generated_tickets_are_never_broadcast_to_their_requests(spark):
+    requests = spark.createDataFrame(
+        [(1, "small", None, "3"), (2, "small", None, "0")], "request_id bigint, game string, nivel_risco string, njogos string")
+    made = generate.generate_tickets(requests, _draws(spark, "small", [(1, [1, 2, 3, 4, 5])]), 0, [SMALL])
+    report = generate.generation_report(requests, made)
+    assert "BroadcastHashJoin" not in _plan(report)
+    assert {r.request_id: len(r.apostas) for r in report.collect()} == {1: 3, 2: 0}
+
+
 def test_generation_matches_python_loop(spark):
     import hashlib
 
