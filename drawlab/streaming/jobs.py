@@ -1,8 +1,8 @@
 """Streaming versions of the import, rating, validation and file-watch jobs.
 
-Every job reads its growing table with ``readStream`` (explicit schema, at
-most ``FILES_PER_BATCH`` files per micro-batch), keeps progress in a
-checkpoint under its workspace, and publishes results either through the
+Every job reads its growing table with ``readStream`` (explicit schema, about
+``BYTES_PER_BATCH`` per micro-batch, however many files hold them), keeps progress
+in a checkpoint under its workspace, and publishes results either through the
 exactly-once file sink (appends) or as a new snapshot per micro-batch
 (aggregates in complete mode, so replaying a batch rewrites the same
 snapshot contents).  ``run`` drives a job until the currently available input
@@ -21,14 +21,16 @@ from drawlab.sources import workspace as ws
 from drawlab.sources.tables import load_table, read_all_draws, store_draws
 from drawlab.spec import GAMES
 
-FILES_PER_BATCH = 1
+# A micro-batch has fixed costs and must keep the whole cluster busy, so a backlog of
+# many small files is taken together.
+BYTES_PER_BATCH = 2 * 1024**3
 WINNER_FIELDS = [*history.DRAW_FIELDS, "order_key"]
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """A table of the tables folder read as a stream of Parquet files."""
     schema = load_table(spark, tables, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source needs a folder or a glob: "{name.parquet}" is a glob
     # matching exactly the table's file (or folder).
     return reader.parquet(f"{tables.rstrip('/')}/{{{name}.parquet}}")
