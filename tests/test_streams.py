@@ -32,3 +32,26 @@ def test_tickets_of_many_files_are_rated_in_one_batch(spark, tmp_path):
     root = f"{tmp_path}/kept"
     assert streaming.stream_compare_bets(spark, str(tmp_path), root).count() == 19
     assert _batches(root, "comparisons") == 1
+
+
+def _write_listing(spark, folder):
+    """Made-up listing of workbooks in N_FILES files, the newest last, and an empty ledger."""
+    names = [f"{SIX.workbook_prefix} ({i}).xlsx" for i in range(10)]
+    files = [(i, "six", name, INBOX + name, dt.datetime(2024, 1, 1 + i), 9) for i, name in enumerate(names)]
+    schema = "file_id bigint, game string, file_name string, path string, modified_at timestamp_ntz, size_bytes bigint"
+    spark.createDataFrame(files, schema).repartition(N_FILES).write.parquet(f"{folder}/draw_files.parquet")
+    spark.createDataFrame([], "game string, file_name string, modified_at timestamp_ntz").write.parquet(f"{folder}/import_ledger.parquet")
+
+
+def test_staged_rows_of_many_files_are_imported_in_one_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "GAMES", (SIX,))
+    _write_bets(spark, tmp_path)
+    # Made-up result rows: contests 1 to 20 with the same balls.
+    fields = {"concurso": "string(id + 1)", "dta": "'2021-01-01'"} | {f"b{i}": f"'{i}'" for i in range(1, 7)}
+    rows = [f"{fields.get(f, 'string(NULL)')} AS {f}" for f in SIX.staging_fields]
+    spark.range(20).selectExpr("'/in/a.xlsx' AS source_file", "id AS row_index", *rows).repartition(N_FILES).write.parquet(
+        f"{tmp_path}/six_staging.parquet")
+    _write_listing(spark, tmp_path)
+    root = f"{tmp_path}/kept"
+    assert streaming.stream_import_staged_rows(spark, str(tmp_path), root).where("status = 'inserted'").count() == 20
+    assert _batches(root, "import-six") == 1
