@@ -55,3 +55,11 @@ def test_staged_rows_of_many_files_are_imported_in_one_batch(spark, tmp_path, mo
     root = f"{tmp_path}/kept"
     assert streaming.stream_import_staged_rows(spark, str(tmp_path), root).where("status = 'inserted'").count() == 20
     assert _batches(root, "import-six") == 1
+
+
+def test_tickets_of_many_files_are_counted_in_one_snapshot(spark, tmp_path):
+    _write_bets(spark, tmp_path)
+    root = f"{tmp_path}/kept"
+    counts = streaming.stream_ticket_checks(spark, str(tmp_path), root).collect()
+    assert {(r.error, r.n_bets) for r in counts} == {(None, 19), ("null_item", 1)}
+    assert len([d for d in list_dirs(spark, f"{root}/ticket_checks") if d.startswith("v=")]) == 1
