@@ -3,11 +3,12 @@
 Plan shape: number sets are 8-byte masks.  Draws are gathered into blocks of
 about ``DRAWS_PER_BLOCK`` masks and tickets into chunks of at most
 ``TICKETS_PER_CHUNK``, both on executors.  Every chunk meets every block of
-its game in a plain equi-join on game and block, so Spark broadcasts the blocks
-while they are below its size threshold, and beyond it no task gets a whole game.  Each joined row is one
-fixed-size tile: numpy ANDs and counts the bits of its pairs, and only
-histograms leave the task.  No ticket-draw pair ever becomes a row, and no
-step holds more than a few tiles however long the history is.
+its game in an equi-join.  Up to ``DRAWS_BROADCAST`` draws are broadcast, so the
+tickets stay where they are.  A longer history is joined by shuffle in ``COPIES``
+copies, each for a share of the chunks, so no task gets all tickets of a game.
+Each joined row is one fixed-size tile: numpy counts the hits of 64 draws at a
+time, and only histograms leave the task.  No ticket-draw pair ever becomes a row,
+and no step holds more than a few tiles however long the history is.
 
 Values outside the pool have no mask bit.  Where they count, tickets and draws
 also carry their few such values, and a tile adds the hits on those that both hold.
@@ -15,6 +16,7 @@ also carry their few such values, and a tile adds the hits on those that both ho
 
 from __future__ import annotations
 
+from functools import reduce
 from math import comb
 
 import numpy as np
@@ -27,8 +29,13 @@ from drawlab.operators.tickets import valid_tickets
 from drawlab.sources.tables import spread
 from drawlab.spec import GAMES, per_game
 
-TICKETS_PER_CHUNK = 256
-DRAWS_PER_BLOCK = 512
+TICKETS_PER_CHUNK = 4096
+DRAWS_PER_BLOCK = 8192
+DRAWS_BROADCAST = 1_000_000
+COPIES = 256
+
+# Words of 64 draws that numpy works on at a time, few enough for a core's cache.
+WORDS_AT_ONCE = 16_384
 
 
 def _others(numbers: Column, pool: Column, wanted: bool) -> Column:
@@ -95,15 +102,51 @@ def draw_blocks(draws: DataFrame, size: int, specs=GAMES, any_number: bool = Fal
 
 
 def _histograms(tile, n: int) -> np.ndarray:
-    """For each ticket (row), the draws with 0, 1, .. n hits (column)."""
+    """For each ticket (row), the draws with 0, 1, .. n hits (column).
+
+    Each number has a row of bits, one for each draw that may hold it.  The rows of a
+    ticket's numbers are added bit by bit, ``digits`` being the binary digits of the
+    sums, so that one operation counts the hits of 64 draws.
+    """
+    counts = np.zeros((len(tile.tickets), n + 1), np.int64)
     if tile.draws is None:
-        return np.zeros((len(tile.tickets), n + 1), np.int64)
-    hits = np.bitwise_count(tile.tickets[:, None] & tile.draws[None, :])
-    if len(tile.ticket_others) and len(tile.draw_others):
-        for x in np.intersect1d(tile.ticket_others, tile.draw_others):
-            hits[np.ix_(tile.ticket_rows[tile.ticket_others == x], tile.draw_rows[tile.draw_others == x])] += 1
-    cells = hits + np.arange(len(hits))[:, None] * (n + 1)
-    return np.bincount(cells.ravel(), minlength=len(hits) * (n + 1)).reshape(-1, n + 1)
+        return counts
+
+    def bits(held: np.ndarray) -> np.ndarray:
+        packed = np.packbits(held, axis=-1)
+        return np.pad(packed, [(0, 0)] * (held.ndim - 1) + [(0, -packed.shape[-1] % 8)]).view(np.uint64)
+
+    def add(digits: list[np.ndarray], row: np.ndarray, most: int) -> None:
+        """Add a row to sums that are then at most ``most``."""
+        for digit in digits[:most.bit_length()]:
+            carry = digit & row
+            digit ^= row
+            row = carry
+
+    # The last row belongs to no number.
+    holders = bits(np.vstack([(tile.draws >> np.arange(63)[:, None] & 1).astype(bool), np.zeros(len(tile.draws), bool)]))
+    shared = np.intersect1d(tile.ticket_others, tile.draw_others)
+    other_holders = {x: bits(np.isin(np.arange(len(tile.draws)), tile.draw_rows[tile.draw_others == x])) for x in shared}
+    step = max(1, WORDS_AT_ONCE // holders.shape[1])
+    for start in range(0, len(counts), step):
+        rest = tile.tickets[start:start + step]
+        digits = [np.zeros((len(rest), holders.shape[1]), np.uint64) for _ in range(n.bit_length())]
+        for most in range(1, n + 1):
+            if not rest.any():
+                break
+            lowest = rest & -rest
+            add(digits, holders[np.where(rest == 0, 63, np.bitwise_count(lowest - 1))], most)
+            rest = rest ^ lowest
+        for x in shared:
+            rows = tile.ticket_rows[tile.ticket_others == x] - start
+            holds = np.isin(np.arange(len(rest)), rows)
+            add(digits, np.where(holds[:, None], other_holders[x], np.uint64(0)), n)
+        either = [(~digit, digit) for digit in digits]
+        for hits in range(1, n + 1):
+            found = reduce(np.bitwise_and, [digit[hits >> i & 1] for i, digit in enumerate(either)])
+            counts[start:start + step, hits] = np.bitwise_count(found).sum(axis=1, dtype=np.uint32)
+    counts[:, 0] = len(tile.draws) - counts.sum(axis=1)
+    return counts
 
 
 def _tiles(
@@ -113,7 +156,11 @@ def _tiles(
     chunks = ticket_chunks(ticket_masks(bets, specs, any_number), tickets_per_chunk)
     blocks, n_blocks = draw_blocks(draws, draws_per_block, specs, any_number)
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block")
-    return chunks.select("*", every).join(blocks, ["game", "block"], how)
+    if n_blocks * draws_per_block <= DRAWS_BROADCAST:
+        return chunks.select("*", every).join(F.broadcast(blocks), ["game", "block"], how)
+    share = F.pmod(F.xxhash64("bets"), F.lit(COPIES)).cast("int").alias("share")
+    copies = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("share"))
+    return chunks.select("*", share, every).join(copies.hint("merge"), ["game", "block", "share"], how)
 
 
 def score_tickets(

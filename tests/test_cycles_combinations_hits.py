@@ -204,6 +204,31 @@ def _plan(df):
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_tickets_stay_where_they_are_whatever_spark_takes_the_draws_for(spark):
+    bets = spark.createDataFrame([(1, "small", [1, 2, 3, 4, 5])], "bet_id bigint, game string, numeros array<int>")
+    draws = _draws(spark, "small", [(1, [1, 2, 3, 4, 6])])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for operator in (hits.rate_ticket_combinations,):
+            assert "SortMergeJoin" not in _plan(operator(bets, draws, [SMALL]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_a_history_too_long_to_broadcast_gives_the_same_hits(spark, monkeypatch):
+    rnd = random.Random(5)
+    draws = _draws(spark, "small", [(c, rnd.sample(range(0, 14), 5)) for c in range(40)])
+    bets = spark.createDataFrame(
+        [(i, "small", rnd.sample(range(0, 14), 5)) for i in range(30)], "bet_id bigint, game string, numeros array<int>")
+    want = sorted(hits.rate_ticket_combinations(bets, draws, [SMALL], 4, 7).collect())
+    monkeypatch.setattr(hits, "DRAWS_BROADCAST", 0)
+    monkeypatch.setattr(hits, "COPIES", 3)
+    shuffled = hits.rate_ticket_combinations(bets, draws, [SMALL], 4, 7)
+    assert "BroadcastHashJoin" not in _plan(shuffled)
+    assert sorted(shuffled.collect()) == want
+
+
 def test_generated_tickets_are_never_broadcast_to_their_requests(spark):
     requests = spark.createDataFrame(
         [(1, "small", None, "3"), (2, "small", None, "0")], "request_id bigint, game string, nivel_risco string, njogos string")
