@@ -210,7 +210,7 @@ def test_tickets_stay_where_they_are_whatever_spark_takes_the_draws_for(spark):
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for operator in (hits.rate_ticket_combinations,):
+        for operator in (hits.rate_ticket_combinations, hits.score_tickets):
             assert "SortMergeJoin" not in _plan(operator(bets, draws, [SMALL]))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
