@@ -63,3 +63,10 @@ def test_tickets_of_many_files_are_counted_in_one_snapshot(spark, tmp_path):
     counts = streaming.stream_ticket_checks(spark, str(tmp_path), root).collect()
     assert {(r.error, r.n_bets) for r in counts} == {(None, 19), ("null_item", 1)}
     assert len([d for d in list_dirs(spark, f"{root}/ticket_checks") if d.startswith("v=")]) == 1
+
+
+def test_a_listing_of_many_files_is_watched_in_one_batch(spark, tmp_path):
+    _write_listing(spark, tmp_path)
+    root = f"{tmp_path}/kept"
+    assert [r.file_id for r in streaming.stream_pending_files(spark, str(tmp_path), root).collect()] == [9]
+    assert _batches(root, "pending") == 1
