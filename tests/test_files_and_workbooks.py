@@ -177,7 +177,7 @@ def test_delays_over_blocks_equal_a_plain_loop(spark):
 
 def test_json_documents_are_compressed_and_read_back(spark, tmp_path):
     rows = spark.range(2000).selectExpr("id", "if(id % 2 = 0, 'six', 'fifteen') AS game", "array(named_struct('coluna', 'bl01')) AS numeros")
-    jsonout.write_json(rows, f"{tmp_path}/out", split_by="game")
+    jsonout.write_json(rows, f"{tmp_path}/out", split_by="game", compression="gzip")
     size = sum(f.stat().st_size for f in (tmp_path / "out").rglob("part-*"))
     assert size < 2000 * len('{"id":1000,"game":"six","numeros":[{"coluna":"bl01"}]}') / 4
     back = jsonout.read_json(spark, f"{tmp_path}/out", "id bigint, game string, numeros array<struct<coluna:string>>")
