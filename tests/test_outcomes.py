@@ -1,6 +1,7 @@
 """Settled tickets and the suggestions' backtest on rows made up for these tests."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -65,3 +66,24 @@ def test_generated_tickets_against_random_ones(spark):
     # A ball seen 299 times has a weight of 300 beside at most 59 others of 1.
     assert got[6][0] > 157 * (300 / 359) ** 6 / 2 > 1 > got[6][1]
     assert all(r.n_pairs == r.expected_pairs == 0 for r in rows if r.game == "fifteen")
+
+
+def _gathers_tickets(spark, backtest):
+    """Whether a backtest brings a game's tickets together by block of draws."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = backtest()._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    return re.search(r"SortMergeJoin \[game#\d+, block#", plan) is not None
+
+
+def _two_draws(spark):
+    return spark.createDataFrame(
+        [("six", 1, dt.date(2020, 1, 1), [1, 2, 3, 4, 5, 6], None), ("six", 2, dt.date(2024, 5, 1), [1, 2, 3, 4, 5, 7], None)], DRAWS)
+
+
+def test_the_backtest_of_suggestions_keeps_tickets_in_place(spark):
+    bets = spark.createDataFrame([(1, "six", [1, 2, 3, 4, 5, 9])], "bet_id bigint, game string, numeros array<int>")
+    assert not _gathers_tickets(spark, lambda: outcomes.backtest_suggestions(bets, _two_draws(spark)))
