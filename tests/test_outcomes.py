@@ -87,3 +87,8 @@ def _two_draws(spark):
 def test_the_backtest_of_suggestions_keeps_tickets_in_place(spark):
     bets = spark.createDataFrame([(1, "six", [1, 2, 3, 4, 5, 9])], "bet_id bigint, game string, numeros array<int>")
     assert not _gathers_tickets(spark, lambda: outcomes.backtest_suggestions(bets, _two_draws(spark)))
+
+
+def test_the_backtest_of_the_generator_keeps_tickets_in_place(spark):
+    requests = spark.createDataFrame([(1, "six", None, "3")], "request_id bigint, game string, nivel_risco string, njogos string")
+    assert not _gathers_tickets(spark, lambda: outcomes.backtest_generator(requests, _two_draws(spark)))
