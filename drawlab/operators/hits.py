@@ -6,8 +6,9 @@ about ``DRAWS_PER_BLOCK`` masks and tickets into chunks of at most
 its game in an equi-join.  Up to ``DRAWS_BROADCAST`` draws are broadcast, so the
 tickets stay where they are.  A longer history is joined by shuffle in ``COPIES``
 copies, each for a share of the chunks, so no task gets all tickets of a game.
-Each joined row is one fixed-size tile: numpy counts the hits of 64 draws at a
-time, and only histograms leave the task.  No ticket-draw pair ever becomes a row,
+Each joined row is one fixed-size tile, read from Arrow without a Python value for
+any number: numpy counts the hits of 64 draws at a time, and only histograms leave
+the task.  No ticket-draw pair ever becomes a row,
 and no step holds more than a few tiles however long the history is.
 
 Values outside the pool have no mask bit.  Where they count, tickets and draws
@@ -16,11 +17,14 @@ also carry their few such values, and a tile adds the hits on those that both ho
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,11 +43,11 @@ WORDS_AT_ONCE = 16_384
 
 
 def _others(numbers: Column, pool: Column, wanted: bool) -> Column:
-    """The distinct values outside the pool; null if there are none or none are wanted."""
+    """The distinct values outside the pool; empty if there are none or none are wanted.
+    Never null: in a batch for Python, each null list costs time for all rows before it."""
     if not wanted:
-        return F.lit(None).cast("array<int>")
-    found = F.array_distinct(F.filter(numbers, lambda x: ~x.between(F.lit(1), pool)))
-    return F.when(F.size(found) > 0, found)
+        return F.array().cast("array<int>")
+    return F.array_distinct(F.filter(numbers, lambda x: ~x.between(F.lit(1), pool)))
 
 
 def ticket_masks(bets: DataFrame, specs=GAMES, any_number: bool = False) -> DataFrame:
@@ -66,21 +70,43 @@ def ticket_chunks(tickets: DataFrame, size: int) -> DataFrame:
     columns = ["game", "bets", "tickets", "ticket_rows", "ticket_others"]
 
     def chunks(batches):
-        for pdf in batches:
-            rows = []
-            for game, whole in pdf.groupby("game"):
+        for batch in batches:
+            for game in batch["game"].unique():
+                whole = batch.filter(pc.equal(batch["game"], game))
                 for i in range(0, len(whole), size):
-                    part = whole.iloc[i:i + size]
-                    held = [(row, x) for row, others in enumerate(part["others"]) if others is not None for x in others]
-                    places, others = zip(*held) if held else ((), ())
-                    rows.append((game, part["bet_id"].to_numpy(), part["tmask"].to_numpy(), places, others))
-            yield pd.DataFrame(rows, columns=columns)
-
-    return tickets.mapInPandas(
+                    part = whole.slice(i, size)
+                    places = pc.list_parent_indices(part["others"]).cast(pa.int32())
+                    lists = [part["bet_id"], part["tmask"], places, pc.list_flatten(part["others"])]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([game.as_py()]), *[pa.ListArray.from_arrays([0, len(x)], x) for x in lists]], columns
+                    )
+
+    return tickets.mapInArrow(
         chunks, "game string, bets array<bigint>, tickets array<bigint>, ticket_rows array<int>, ticket_others array<int>"
     )
 
 
+class Tile(NamedTuple):
+    """A chunk of tickets and a block of draws; ``draws`` is null if there is none."""
+
+    game: str
+    bets: pa.Array
+    tickets: np.ndarray
+    ticket_rows: np.ndarray
+    ticket_others: np.ndarray
+    draws: np.ndarray | None
+    draw_rows: np.ndarray | None
+    draw_others: np.ndarray | None
+
+
+def read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
+    for batch in batches:
+        for i in range(len(batch)):
+            lists = [batch[name][i].values for name in Tile._fields[1:]]
+            numbers = [None if x is None else x.to_numpy(zero_copy_only=False) for x in lists[1:]]
+            yield Tile(batch["game"][i].as_py(), lists[0], *numbers)
+
+
 def draw_blocks(draws: DataFrame, size: int, specs=GAMES, any_number: bool = False) -> tuple[DataFrame, int]:
     """The number masks of each game's draws, about ``size`` in a row, numbered by
     ``block``, with the values outside the pool as in a ticket chunk; and how many
@@ -172,17 +198,16 @@ def score_tickets(
     sizes = {s.key: (s.n, s.lowest_tier) for s in specs}
 
     def score(batches):
-        for pdf in batches:
-            for tile in pdf.itertuples():
-                n, lowest = sizes[tile.game]
-                counts = _histograms(tile, n)[:, lowest:]
-                ticket, tier = np.nonzero(counts)
-                yield pd.DataFrame(
-                    {"bet_id": tile.bets[ticket], "hits": tier + lowest, "n_draws": counts[ticket, tier]}
-                )
+        for tile in read_tiles(batches):
+            n, lowest = sizes[tile.game]
+            counts = _histograms(tile, n)[:, lowest:]
+            ticket, tier = np.nonzero(counts)
+            yield pa.RecordBatch.from_pydict({
+                "bet_id": tile.bets.take(pa.array(ticket)), "hits": (tier + lowest).astype(np.int32), "n_draws": counts[ticket, tier],
+            })
 
     tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block)
-    partial = tiles.mapInPandas(score, "bet_id bigint, hits int, n_draws bigint")
+    partial = tiles.mapInArrow(score, "bet_id bigint, hits int, n_draws bigint")
     return partial.groupBy("bet_id", "hits").agg(F.sum("n_draws").alias("n_draws"))
 
 
@@ -197,15 +222,16 @@ def hit_distribution(
 
     def count(batches):
         totals = {}
-        for pdf in batches:
-            for tile in pdf.itertuples():
-                counts = _histograms(tile, sizes[tile.game]).sum(axis=0)
-                totals[tile.game] = totals.get(tile.game, 0) + counts
+        for tile in read_tiles(batches):
+            counts = _histograms(tile, sizes[tile.game]).sum(axis=0)
+            totals[tile.game] = totals.get(tile.game, 0) + counts
         for game, counts in totals.items():
-            yield pd.DataFrame({"game": game, "hits": np.arange(len(counts)), "n_pairs": counts})
+            yield pa.RecordBatch.from_pydict(
+                {"game": [game] * len(counts), "hits": np.arange(len(counts), dtype=np.int32), "n_pairs": counts}
+            )
 
     tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block, any_number)
-    summed = tiles.mapInPandas(count, "game string, hits int, n_pairs bigint").groupBy("game", "hits").agg(
+    summed = tiles.mapInArrow(count, "game string, hits int, n_pairs bigint").groupBy("game", "hits").agg(
         F.sum("n_pairs").alias("n_pairs")
     )
     grid = bets.sparkSession.createDataFrame(
@@ -233,17 +259,17 @@ def rate_ticket_combinations(
     totals = [f"total_{k}" for k in range(1, k_max + 1)]
 
     def rate(batches):
-        for pdf in batches:
-            for tile in pdf.itertuples():
-                n = sizes[tile.game]
-                others = np.bincount(tile.ticket_rows, minlength=len(tile.tickets))
-                yield pd.DataFrame(
-                    {"bet_id": tile.bets, "game": tile.game, "size": np.bitwise_count(tile.tickets) + others}
-                    | dict(zip(totals, (_histograms(tile, n) @ ways[:n + 1]).T))
-                )
+        for tile in read_tiles(batches):
+            n = sizes[tile.game]
+            others = np.bincount(tile.ticket_rows, minlength=len(tile.tickets))
+            size = (np.bitwise_count(tile.tickets) + others).astype(np.int32)
+            yield pa.RecordBatch.from_pydict(
+                {"bet_id": tile.bets, "game": [tile.game] * len(size), "size": size}
+                | dict(zip(totals, np.ascontiguousarray((_histograms(tile, n) @ ways[:n + 1]).T)))
+            )
 
     tiles = _tiles(bets, draws, specs, tickets_per_chunk, draws_per_block, any_number=True, how="left")
-    partial = tiles.mapInPandas(rate, "bet_id bigint, game string, size int, " + ", ".join(f"{t} bigint" for t in totals))
+    partial = tiles.mapInArrow(rate, "bet_id bigint, game string, size int, " + ", ".join(f"{t} bigint" for t in totals))
     summed = partial.groupBy("bet_id", "game", "size").agg(*[F.sum(t).alias(t) for t in totals])
     subsets = [F.element_at(F.array(*[F.lit(comb(m, k)) for m in range(n_max + 1)]), F.col("size") + 1) for k in range(1, k_max + 1)]
     rows = [

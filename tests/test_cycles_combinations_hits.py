@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from drawlab.operators import combinations, cycles, generate, hits
@@ -267,3 +268,9 @@ def test_generation_matches_python_loop(spark):
                     break
             picks.append(prev)
         assert numbers == picks
+
+
+@pytest.mark.parametrize("any_number", [False, True])
+def test_tickets_without_values_outside_the_pool_hold_empty_lists(spark, any_number):
+    bets = spark.createDataFrame([(1, "six", [1, 2, 3, 4, 5, 6])], "bet_id bigint, game string, numeros array<int>")
+    assert [r.others for r in hits.ticket_masks(bets, any_number=any_number).collect()] == [[]]
