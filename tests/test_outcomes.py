@@ -92,3 +92,11 @@ def test_the_backtest_of_suggestions_keeps_tickets_in_place(spark):
 def test_the_backtest_of_the_generator_keeps_tickets_in_place(spark):
     requests = spark.createDataFrame([(1, "six", None, "3")], "request_id bigint, game string, nivel_risco string, njogos string")
     assert not _gathers_tickets(spark, lambda: outcomes.backtest_generator(requests, _two_draws(spark)))
+
+
+def test_the_backtest_of_suggestions_writes_numbers_only(spark, monkeypatch):
+    bets = spark.createDataFrame([(1, "six", [1, 2, 3, 4, 5, 9])], "bet_id bigint, game string, numeros array<int>")
+    written, checkpoint = [], type(bets).checkpoint
+    monkeypatch.setattr(type(bets), "checkpoint", lambda df: written.append(df.schema.simpleString()) or checkpoint(df))
+    outcomes.backtest_suggestions(bets, _two_draws(spark))
+    assert written and all(schema.count("string") == 1 for schema in written)  # the game
