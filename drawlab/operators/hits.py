@@ -45,22 +45,28 @@ WORDS_AT_ONCE = 16_384
 def _others(numbers: Column, pool: Column, wanted: bool) -> Column:
     """The distinct values outside the pool; empty if there are none or none are wanted.
     Never null: in a batch for Python, each null list costs time for all rows before it."""
+    empty = F.array().cast("array<int>")
     if not wanted:
-        return F.array().cast("array<int>")
-    return F.array_distinct(F.filter(numbers, lambda x: ~x.between(F.lit(1), pool)))
+        return empty
+    strange = (F.array_min(numbers) < 1) | (F.array_max(numbers) > pool)
+    return F.when(strange, F.array_distinct(F.filter(numbers, lambda x: ~x.between(F.lit(1), pool)))).otherwise(empty)
+
+
+def _mask(numbers: Column, specs) -> Column:
+    """The mask of the distinct numbers of the game's pool."""
+    mask = F.lit(None).cast("long")
+    for spec in specs:
+        own = F.aggregate(numbers, F.lit(0).cast("long"), lambda acc, x: acc.bitwiseOR(bit_of(x, spec.pool)))
+        mask = F.when(F.col("game") == spec.key, own).otherwise(mask)
+    return mask
 
 
 def ticket_masks(bets: DataFrame, specs=GAMES, any_number: bool = False) -> DataFrame:
     """Valid tickets with the mask of their distinct in-pool numbers, and with
     ``any_number`` also their values outside the pool."""
     pool = per_game(F.col("game"), "pool", specs)
-    n_max = max(s.n for s in specs)
-    mask = None
-    for i in range(1, n_max + 1):
-        b = bit_of(F.try_element_at(F.col("numeros"), F.lit(i)), pool)
-        mask = b if mask is None else mask.bitwiseOR(b)
     return valid_tickets(spread(bets), specs=specs).select(
-        "bet_id", "game", mask.alias("tmask"), _others(F.col("numeros"), pool, any_number).alias("others")
+        "bet_id", "game", _mask(F.col("numeros"), specs).alias("tmask"), _others(F.col("numeros"), pool, any_number).alias("others")
     )
 
 

@@ -66,20 +66,10 @@ def backtest_suggestions(bets: DataFrame, draws: DataFrame, cut: dt.date = CUT)
     Only tickets with a suggestion count.  One row per game, version and
     number of hits, zeros included.
     """
-    # Written twice: a filter or a second reader would repeat the nested expressions for
-    # every use of a number.  Only the numbers are kept of a rating.
-    rated = compare.rate_tickets(bets, draws.where(F.col("draw_date") < F.lit(cut))).select(
-        "bet_id",
-        "game",
-        F.col("items.numero").alias("original"),
-        F.transform("suggestions", lambda s: F.struct(s["position"].alias("k"), s["numeroSugerido"].alias("v"))).alias("advice"),
-    ).checkpoint()
-    advised = rated.where(F.size("advice") > 0).withColumn("advised", F.map_from_entries("advice"))
-    versions = advised.select(
-        "bet_id",
-        "game",
-        "original",
-        F.transform("original", lambda x, i: F.coalesce(F.try_element_at("advised", i + 1), x)).alias("revised"),
+    # Written once, as both versions are counted.  Only the numbers are kept of a rating.
+    rated = compare.rate_tickets(bets, draws.where(F.col("draw_date") < F.lit(cut)))
+    versions = rated.where(F.size("suggestions") > 0).select(
+        "bet_id", "game", F.col("items.numero").alias("original"), "revised"
     ).checkpoint()
     tests = draws.where(F.col("draw_date") >= F.lit(cut))
     original, revised = (

@@ -100,3 +100,11 @@ def test_the_backtest_of_suggestions_writes_numbers_only(spark, monkeypatch):
     monkeypatch.setattr(type(bets), "checkpoint", lambda df: written.append(df.schema.simpleString()) or checkpoint(df))
     outcomes.backtest_suggestions(bets, _two_draws(spark))
     assert written and all(schema.count("string") == 1 for schema in written)  # the game
+
+
+def test_the_backtest_of_suggestions_writes_each_ticket_once(spark, monkeypatch):
+    bets = spark.createDataFrame([(1, "six", [1, 2, 3, 4, 5, 9])], "bet_id bigint, game string, numeros array<int>")
+    written, checkpoint = [], type(bets).checkpoint
+    monkeypatch.setattr(type(bets), "checkpoint", lambda df: written.append(df.columns) or checkpoint(df))
+    outcomes.backtest_suggestions(bets, _two_draws(spark))
+    assert written == [["bet_id", "game", "original", "revised"]]
