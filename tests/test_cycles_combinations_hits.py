@@ -274,3 +274,9 @@ def test_generation_matches_python_loop(spark):
 def test_tickets_without_values_outside_the_pool_hold_empty_lists(spark, any_number):
     bets = spark.createDataFrame([(1, "six", [1, 2, 3, 4, 5, 6])], "bet_id bigint, game string, numeros array<int>")
     assert [r.others for r in hits.ticket_masks(bets, any_number=any_number).collect()] == [[]]
+
+
+def test_generated_tickets_stay_in_arrow(spark):
+    requests = spark.createDataFrame([(1, "small", None, "3")], "request_id bigint, game string, nivel_risco string, njogos string")
+    plan = _plan(generate.game_tickets(requests, _draws(spark, "small", [(1, [1, 2, 3, 4, 5])]), 0, [SMALL]))
+    assert "MapInArrow" in plan and "MapInPandas" not in plan and "lambda" not in plan
