@@ -37,17 +37,29 @@ def write_lines(lines: DataFrame, key: str, out_dir: str) -> None:
     """Write ``(key, row_index, line)`` as it is, in the order of ``row_index``: one
     folder with one file for each ``key``.  A repeated task writes its files anew, and
     only one attempt's files are kept."""
-    together = lines.repartition(key).sortWithinPartitions(key, "row_index")
+    _write_in_place(lines.repartition(key).sortWithinPartitions(key, "row_index"), key, out_dir)
+
+
+def _write_in_place(together: DataFrame, key: str, out_dir: str) -> None:
+    """Write lines that lie together by ``key`` and in order already."""
     together.select(key, "line").write.partitionBy(key).option("lineSep", "\n").mode("errorifexists").text(out_dir)
 
 
 def write_delimited(staging: DataFrame, spec: GameSpec, out_dir: str) -> None:
     """Write one delimited file per staged file under
     ``out_dir/source_file=<path>/``: the header, then one line per distinct
-    row_index in ascending order."""
-    rows = staging.dropDuplicates(["source_file", "row_index"]).select("source_file", "row_index", record([F.col(f) for f in spec.staging_fields]).alias("line"))
-    first = F.lit(-(2**63)).cast("long")
-    write_lines(rows.union(staging.select("source_file").distinct().select("source_file", first, F.lit(header(spec)))), "source_file", out_dir)
+    row_index in ascending order.
+
+    Rows become text first and move once, to their file's task; there, copies of a row
+    stand side by side, and the header goes before the first."""
+    rows = staging.select("source_file", "row_index", record([F.col(f) for f in spec.staging_fields]).alias("line"))
+    in_file = Window.partitionBy("source_file").orderBy("row_index")
+    placed = rows.select("*", F.row_number().over(in_file).alias("place"), F.lag("row_index").over(in_file).alias("before"))
+    first = F.col("place") == 1
+    lines = placed.where(first | ~F.col("row_index").eqNullSafe(F.col("before"))).select(
+        "source_file", F.when(first, F.concat(F.lit(header(spec) + "\n"), "line")).otherwise(F.col("line")).alias("line")
+    )
+    _write_in_place(lines, "source_file", out_dir)
 
 
 def workbook_lines(sheets: DataFrame, spec: GameSpec) -> DataFrame:
@@ -70,7 +82,8 @@ def read_records(spark: SparkSession, path: str, key: str = "source_file") -> Da
     Files of any size are read in pieces.  A line starts a record if an even number
     of quotes stands before it in its file; each piece counts its quotes, and, for
     either case, the records that start in it, so that all pieces then know
-    where they stand.  Only the lines of one record ever come together.
+    where they stand.  Only the lines of one record ever come together, and a line
+    that is a record of its own stays where it is.
     """
     if not any(folder.startswith(f"{key}=") for folder in list_dirs(spark, path)):
         return spark.createDataFrame([], f"`{key}` string, number bigint, record string")
@@ -90,10 +103,16 @@ def read_records(spark: SparkSession, path: str, key: str = "source_file") -> Da
     pieces = pieces.withColumn("starts", starts).withColumn("earlier", F.coalesce(F.sum("starts").over(before), F.lit(0)))
     placed = lines.join(pieces.select("file", "piece", "open", "earlier"), ["file", "piece"])
     begins = (F.col("odd") == F.col("open")).cast("int")
-    placed = placed.withColumn("number", F.col("earlier") + F.sum(begins).over(inside) - 1)
+    follows = F.lead(begins).over(Window.partitionBy("file", "piece").orderBy("at"))
+    placed = placed.select(
+        "key", "file", "piece", "at", "value", (F.col("earlier") + F.sum(begins).over(inside) - 1).alias("number"),
+        F.coalesce((begins == 1) & (follows == 1), F.lit(False)).alias("whole"),
+    )
     parts = F.array_sort(F.collect_list(F.struct("piece", "at", "value")))
-    records = placed.groupBy("key", "file", "number").agg(parts.alias("parts"))
-    return records.select(F.col("key").alias(key), "number", F.array_join(F.col("parts.value"), "\n").alias("record"))
+    joined = placed.where(~F.col("whole")).groupBy("key", "file", "number").agg(parts.alias("parts"))
+    return placed.where("whole").select(F.col("key").alias(key), "number", F.col("value").alias("record")).unionByName(
+        joined.select(F.col("key").alias(key), "number", F.array_join(F.col("parts.value"), "\n").alias("record"))
+    )
 
 
 def read_delimited(spark: SparkSession, path: str, spec: GameSpec, skip_rows: int = 1) -> DataFrame:

@@ -182,3 +182,17 @@ def test_json_documents_are_compressed_and_read_back(spark, tmp_path):
     assert size < 2000 * len('{"id":1000,"game":"six","numeros":[{"coluna":"bl01"}]}') / 4
     back = jsonout.read_json(spark, f"{tmp_path}/out", "id bigint, game string, numeros array<struct<coluna:string>>")
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_exported_rows_move_once_and_copies_are_written_once(spark, tmp_path, monkeypatch):
+    rows = [("a", 2, "y"), ("a", 1, "x"), ("a", 2, "y"), ("b", 7, "z")]
+    staged = spark.createDataFrame(rows, "source_file string, row_index bigint, concurso string")
+    staged = staged.select("source_file", "row_index", *[F.col(f) if f in staged.columns else F.lit(None).cast("string").alias(f) for f in SIX.staging_fields])
+    plans, partition_by = [], type(staged.write).partitionBy
+    monkeypatch.setattr(type(staged.write), "partitionBy", lambda writer, *keys: plans.append(
+        writer._df._jdf.queryExecution().executedPlan().toString()) or partition_by(writer, *keys))
+    delimited.write_delimited(staged, SIX, f"{tmp_path}/out")
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    rest = "|" * (len(SIX.staging_fields) - 1)
+    files = {f.parent.name: f.read_text().splitlines()[1:] for f in tmp_path.glob("out/*/*.txt")}
+    assert files == {"source_file=a": ["x" + rest, "y" + rest], "source_file=b": ["z" + rest]}
